@@ -415,3 +415,66 @@ def freshness_by_entity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
         age.alias("age_hours"),
         F.when(age.isNotNull() & (age <= warn_after_hours), "pass").otherwise("warn").alias("status"),
     )
+
+
+def ticker_coverage_calendar(spark: SparkSession, data_dir: str, start: str = "2019-01-01", end: str = "2022-12-30") -> DataFrame:
+    """Scheduled days per ticker against the days that have current bars."""
+    from feedforge.plans.landing import request_window_frame
+
+    configure(spark)
+    expected = request_window_frame(read_table(spark, data_dir, "tickers"), start, end).select(
+        F.col("entity").alias("ticker"), "ds"
+    )
+    covered = current_bars_frame(_bars_raw(spark, data_dir)).select(
+        F.col("_ticker").alias("ticker"), F.to_date("datetime").alias("ds")
+    ).distinct().withColumn("covered", F.lit(1))
+    per_ticker = expected.join(covered, ["ticker", "ds"], "left").groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("expected_days"), F.count("covered").alias("covered_days")
+    )
+    tickers = read_table(spark, data_dir, "tickers").select("ticker")
+    out = tickers.join(per_ticker, "ticker", "left").select(
+        "ticker",
+        F.coalesce("expected_days", F.lit(0)).alias("expected_days"),
+        F.coalesce("covered_days", F.lit(0)).alias("covered_days"),
+    )
+    return out.select(
+        "ticker",
+        "expected_days",
+        "covered_days",
+        (F.col("expected_days") - F.col("covered_days")).alias("missing_days"),
+        F.when(F.col("expected_days") > 0, F.col("covered_days") / F.col("expected_days")).alias("coverage"),
+    )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating
+# what some of the jobs above return; the tests compare the Spark jobs with them.
+
+LOAD_TIME_CAST_SQL = r"""
+SELECT _loaded_at AS loaded_text,
+       CASE WHEN regexp_full_match(_loaded_at, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+            THEN TRY_CAST(_loaded_at AS TIMESTAMP) END AS loaded_at,
+       count(*) AS "rows"
+FROM bar_raw
+WHERE _loaded_at IS NOT NULL
+GROUP BY _loaded_at
+"""
+
+SURROGATE_KEY_HASH_SQL = r"""
+SELECT value, _ticker, md5(coalesce(value, '') || '-' || coalesce(_ticker, '')) AS uid, count(*) AS "rows"
+FROM bar_raw
+GROUP BY value, _ticker
+"""
+
+FRESHNESS_BY_ENTITY_SQL = r"""
+WITH last AS (
+    SELECT _ticker,
+           max(CASE WHEN regexp_full_match(_loaded_at, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+                    THEN TRY_CAST(_loaded_at AS TIMESTAMP) END) AS max_loaded_at
+    FROM bar_raw GROUP BY _ticker
+)
+SELECT t.ticker, l.max_loaded_at,
+       (epoch_us(TIMESTAMP '2023-03-01 00:00:00') - epoch_us(l.max_loaded_at)) / 3600000000.0 AS age_hours,
+       CASE WHEN (epoch_us(TIMESTAMP '2023-03-01 00:00:00') - epoch_us(l.max_loaded_at)) / 3600000000.0 <= 24
+            THEN 'pass' ELSE 'warn' END AS status
+FROM tickers t LEFT JOIN last l ON l._ticker = t.ticker
+"""
