@@ -69,11 +69,13 @@ def bar_records(raw: DataFrame) -> DataFrame:
     parsed = raw.where(F.col("value").isNotNull()).select(
         "value", "_ticker", "_loaded_at", parse_payload("value").alias("doc")
     )
-    exploded = parsed.select(
+    # The uid is computed per download, before the records are exploded.
+    keyed = parsed.select("value", "_ticker", "_loaded_at", "doc", payload_uid("doc", "_ticker").alias("uid"))
+    exploded = keyed.select(
         "value",
         "_ticker",
         "_loaded_at",
-        payload_uid("doc", "_ticker").alias("uid"),
+        "uid",
         F.posexplode(F.col("doc").cast(BAR_RECORD_TYPE)).alias("pos", "r"),
     )
     return exploded.select(

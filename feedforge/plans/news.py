@@ -31,11 +31,14 @@ def occurrences_frame(raw: DataFrame) -> DataFrame:
     parsed = raw.where(F.col("value").isNotNull()).select(
         loaded_timestamp("_loaded_at").alias("loaded_ts"), parse_payload("value").alias("doc")
     )
-    entries = parsed.select(
+    keyed = parsed.select(
+        "doc",
+        "loaded_ts",
         payload_uid("doc").alias("uid"),
         json_text("doc", "feed", "title_detail", "value").alias("company"),
-        "loaded_ts",
-        F.explode(json_field("doc", "entries").cast("array<variant>")).alias("e"),
+    )
+    entries = keyed.select(
+        "uid", "company", "loaded_ts", F.explode(json_field("doc", "entries").cast("array<variant>")).alias("e")
     )
     return entries.select(
         "uid",
@@ -254,10 +257,9 @@ def json_array_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = _news_raw(spark, data_dir).where(F.col("value").isNotNull()).select(
         "_loaded_at", parse_payload("value").alias("doc")
     )
-    out = parsed.select(
-        payload_uid("doc").alias("uid"),
-        "_loaded_at",
-        F.posexplode(json_field("doc", "entries").cast("array<variant>")).alias("pos", "e"),
+    keyed = parsed.select("_loaded_at", "doc", payload_uid("doc").alias("uid"))
+    out = keyed.select(
+        "uid", "_loaded_at", F.posexplode(json_field("doc", "entries").cast("array<variant>")).alias("pos", "e")
     )
     return out.select("uid", F.col("pos").cast("int"), F.to_json("e").alias("element"), "_loaded_at")
 

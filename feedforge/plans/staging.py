@@ -41,10 +41,11 @@ SELECT DISTINCT
     _ticker,
     {{loaded_at}} AS _loaded_at
 FROM (
-    SELECT md5(concat_ws('-', coalesce(to_json(doc), ''), coalesce(_ticker, ''))) AS uid,
-           _ticker,
-           inline(CAST(doc AS {BAR_RECORD_TYPE}))
-    FROM (SELECT parse_json(value) AS doc, _ticker FROM {{raw}} WHERE value IS NOT NULL)
+    SELECT uid, _ticker, inline(CAST(doc AS {BAR_RECORD_TYPE}))
+    FROM (
+        SELECT md5(concat_ws('-', coalesce(to_json(doc), ''), coalesce(_ticker, ''))) AS uid, _ticker, doc
+        FROM (SELECT parse_json(value) AS doc, _ticker FROM {{raw}} WHERE value IS NOT NULL)
+    )
 )
 WHERE NOT (Open IS NULL AND High IS NULL AND Low IS NULL AND Close IS NULL
            AND `Adj Close` IS NULL AND Volume IS NULL)
@@ -95,9 +96,11 @@ SELECT uid,
        to_json(variant_get(entry, '$.sub_articles', 'variant')) AS sub_articles,
        {loaded_at} AS _loaded_at
 FROM (
-    SELECT md5(coalesce(to_json(doc), '')) AS uid,
-           explode(CAST(variant_get(doc, '$.entries', 'variant') AS ARRAY<VARIANT>)) AS entry
-    FROM (SELECT parse_json(value) AS doc FROM {raw} WHERE value IS NOT NULL)
+    SELECT uid, explode(CAST(variant_get(doc, '$.entries', 'variant') AS ARRAY<VARIANT>)) AS entry
+    FROM (
+        SELECT md5(coalesce(to_json(doc), '')) AS uid, doc
+        FROM (SELECT parse_json(value) AS doc FROM {raw} WHERE value IS NOT NULL)
+    )
 )
 """
 
@@ -122,9 +125,11 @@ SELECT uid,
        to_json(variant_get(detail, '$.transaction_info', 'variant')) AS transaction_info,
        {loaded_at} AS _loaded_at
 FROM (
-    SELECT md5(coalesce(to_json(doc), '')) AS uid,
-           explode(CAST(variant_get(doc, '$.transaction_details', 'variant') AS ARRAY<VARIANT>)) AS detail
-    FROM (SELECT parse_json(value) AS doc FROM {raw} WHERE value IS NOT NULL)
+    SELECT uid, explode(CAST(variant_get(doc, '$.transaction_details', 'variant') AS ARRAY<VARIANT>)) AS detail
+    FROM (
+        SELECT md5(coalesce(to_json(doc), '')) AS uid, doc
+        FROM (SELECT parse_json(value) AS doc FROM {raw} WHERE value IS NOT NULL)
+    )
 )
 """
 
@@ -149,9 +154,11 @@ SELECT uid,
 FROM (
     SELECT uid, variant_get(detail, '$.transaction_info', 'variant') AS info
     FROM (
-        SELECT md5(coalesce(to_json(doc), '')) AS uid,
-               explode(CAST(variant_get(doc, '$.transaction_details', 'variant') AS ARRAY<VARIANT>)) AS detail
-        FROM (SELECT parse_json(value) AS doc FROM {raw} WHERE value IS NOT NULL)
+        SELECT uid, explode(CAST(variant_get(doc, '$.transaction_details', 'variant') AS ARRAY<VARIANT>)) AS detail
+        FROM (
+            SELECT md5(coalesce(to_json(doc), '')) AS uid, doc
+            FROM (SELECT parse_json(value) AS doc FROM {raw} WHERE value IS NOT NULL)
+        )
     )
 )
 """

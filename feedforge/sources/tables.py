@@ -32,12 +32,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of a data folder; known tables get their declared schema."""
+    """Read table ``name`` of a data folder; known tables get their declared schema.
+
+    Raw feed tables are parsed downstream, which is CPU-bound; when a raw table arrives in
+    fewer scan partitions than the cluster has cores (a small table in few files), it is
+    spread over the cores first. Large tables already scan in many partitions and are
+    read as they are.
+    """
     configure(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    if name in RAW_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def scan_raw(spark: SparkSession, data_dir: str, table: str = "bar_raw") -> DataFrame:
