@@ -85,20 +85,29 @@ def current_bars_frame(raw: DataFrame) -> DataFrame:
     return win.select("_ticker", "datetime", *BAR_VALUE_COLUMNS, F.col("loaded_ts").alias("loaded_at"))
 
 
-def current_bars(spark: SparkSession, data_dir: str, table: str = "current_bars", base: str | None = None) -> DataFrame:
-    """Merge the raw bar table into the current-bars table keyed by ticker and hour.
-
-    Existing current rows take part in the merge with their load time, so re-running on
-    the same raw rows changes nothing and an older load never replaces a newer one.
+def current_bars(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "current_bars",
+    base: str | None = None,
+    merge: bool = False,
+) -> DataFrame:
+    """Publish the current-bars table keyed by ticker and hour from the raw bar table.
+
+    By default the table is rebuilt from all raw rows. With ``merge=True`` the raw rows are
+    merged into the existing table instead: existing rows take part with their load time,
+    so re-running on the same rows changes nothing and an older load never replaces a
+    newer one. Either way the result is written as a new version and readers repointed.
     """
-    updates = current_bars_frame(_bars_raw(spark, data_dir)).withColumn("__rank", F.lit(0)).withColumn("__pos", F.lit(0))
-    existing = store.read_current(spark, table)
-    if existing is not None and set(existing.columns) >= set(updates.columns) - {"__rank", "__pos"}:
-        existing = existing.withColumn("__rank", F.lit(0)).withColumn("__pos", F.lit(0)).select(updates.columns)
+    updates = current_bars_frame(_bars_raw(spark, data_dir))
+    existing = store.read_current(spark, table) if merge else None
+    if existing is not None:
+        order = ["loaded_at", "__rank", "__pos"]
+        tagged = updates.withColumn("__rank", F.lit(1)).withColumn("__pos", F.lit(0))
+        old = existing.select(*updates.columns).withColumn("__rank", F.lit(0)).withColumn("__pos", F.lit(0))
+        merged = upsert(old, tagged, ["_ticker", "datetime"], order).select(*updates.columns)
     else:
-        existing = None
-    merged = upsert(existing, updates, ["_ticker", "datetime"], ["loaded_at", "__rank", "__pos"])
-    merged = merged.select("_ticker", "datetime", *BAR_VALUE_COLUMNS, "loaded_at")
+        merged = updates
     return store.write_version(merged, table, base)
 
 
