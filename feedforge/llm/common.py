@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedforge.session import configure, work_root
 from feedforge.sources.tables import table_path
@@ -43,7 +44,7 @@ def texts(df: DataFrame, text_col: str = "text", *keys: str) -> DataFrame:
     return df.select(*keys, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
     """``df`` with ``work`` applied to each Arrow batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
