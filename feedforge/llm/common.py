@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -117,3 +118,18 @@ def tokens(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> tuple[
     kept = kinds[starts] != SPACE
     starts, ends = starts[kept], ends[kept]
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
+
+
+def in_id_ranges(df: DataFrame, id_col: str, descending: bool = False) -> DataFrame:
+    """``df`` with ``range``: numbers of id ranges of about equal row count, in id order.
+
+    There are as many ranges as shuffle partitions. NULL ids sort below all others. Rows are
+    not moved; ids that repeat often share one range.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.coalesce(F.col(id_col).cast("double"), F.lit(-float("inf")))
+    found = df.select(F.col(id_col).cast("double").alias("id")).approxQuantile("id", [i / parts for i in range(1, parts)], 0.2 / parts)
+    splits = [-float("inf"), *sorted(set(found)), float("inf")]
+    numbered = Bucketizer(splits=splits, inputCol="__key", outputCol="range").transform(df.withColumn("__key", key)).drop("__key")
+    last = len(splits) - 2
+    return numbered.withColumn("range", (F.lit(last) - F.col("range") if descending else F.col("range")).cast("int"))
