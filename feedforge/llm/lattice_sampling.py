@@ -26,7 +26,7 @@ from feedforge.llm import common
 MODEL_FILE = "piece_bpe_32k.model"
 SAMPLES = 2
 SEED = 23
-CHUNK = 1 << 22  # bytes of text in one lattice; a longer document has one of its own
+CHUNK = 1 << 21  # bytes of text in one lattice; a longer document has one of its own
 
 
 class Vocabulary:

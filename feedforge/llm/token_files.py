@@ -12,8 +12,9 @@ Parts are rows of a Parquet dataset, written by Spark's own committed writes.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,6 @@ WIDTHS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60])
 ESCAPE = 15
 PART_SCHEMA = "range int, part int, doc_ids array<bigint>, sizes array<bigint>, ids bigint, numbering binary, offsets binary, words binary"
 _CACHED_WORDS = 600_000
-_UNSAFE = re.compile(r"\s \s?| \s")  # a space that belongs to a run of white space
 
 
 class TextEncoder:
@@ -56,21 +56,33 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        parts = [None if _UNSAFE.search(t) else t.strip(" ").split(" ") if t[:1] != " " and t[-1:] != " " else None for t in texts]
+        parts = [t.split(" ") for t in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        missing = list({w for p in parts if p for w in p[1:]} - self.known.keys())
+        fresh = set(chain.from_iterable(parts)) - self.known.keys()
+        # Other white space beside a space may take it: texts with such words are encoded whole.
+        self.known.update(dict.fromkeys(w for w in fresh if w != w.strip() or not w))
+        missing = list(fresh - self.known.keys())
         if missing:
             ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(missing)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.cumsum([len(w.encode()) + 1 for w in missing])
-            cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1
+            cuts = (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1).tolist()
             raw = ids.tobytes()
             self.known.update(zip(missing, (raw[4 * a : 4 * b] for a, b in zip([0, *cuts], cuts, strict=False)), strict=True))
-        known = self.known.__getitem__
-        return [
-            self._whole(t) if p is None else b"".join([self._whole(p[0]) if p[0] else b"", *map(known, p[1:])])
-            for t, p in zip(texts, parts, strict=True)
-        ]
+        return [self._joined(t, p) for t, p in zip(texts, parts, strict=True)]
+
+    def _joined(self, text: str, parts: list[str]) -> bytes:
+        words = list(map(self.known.__getitem__, parts))
+        if None in words[1:] or parts[0] != parts[0].strip():
+            return self._whole(text)
+        words[0] = self._whole(parts[0]) if parts[0] else b""
+        return b"".join(words)
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return TextEncoder(definition)
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,7 +178,7 @@ def write(docs: DataFrame, path: str, definition: str, id_col: str = "doc_id", t
     common.prepare(docs.sparkSession)
 
     def run(batches):
-        encoder = TextEncoder(definition)
+        encoder = _encoder(definition)
         end = np.array([END_ID], "<u4").tobytes()
         held: list[tuple[int, bytes]] = []
         number, size, at = 0, 0, None
