@@ -33,7 +33,7 @@ def chain_roots(nodes: DataFrame, id_col: str, ref_col: str) -> DataFrame:
     state = n.select("id").join(edges, "id", "left").select(
         "id",
         F.coalesce("p", "id").alias("ptr"),
-        F.when(F.col("p").isNull(), 0).otherwise(1).alias("depth"),
+        F.when(F.col("p").isNull(), 0).otherwise(1).cast("bigint").alias("depth"),
     )
     state = state.join(self_loops.withColumn("loop", F.lit(True)), "id", "left")
     state = _cut(state.withColumn("loop", F.coalesce("loop", F.lit(False))))

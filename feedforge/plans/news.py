@@ -149,22 +149,17 @@ def news_near_duplicate_summaries(spark: SparkSession, data_dir: str, threshold:
     return pairs.select(F.col("id_a").alias("link_a"), F.col("id_b").alias("link_b"), "similarity")
 
 
-def approx_distinct_articles_daily(spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_articles_daily(spark: SparkSession, data_dir: str, log2_entries: int = 14) -> DataFrame:
     """Approximate distinct links per UTC publication day.
 
-    Each day gets a HyperLogLog++ estimate (relative standard deviation ``rsd``); days whose
-    estimate is below ``exact_below`` are recounted exactly, which keeps small days exact
-    while large days cost a fixed-size sketch.
+    Each day is a theta sketch of up to ``2 ** log2_entries`` hashes: exact while a day has fewer
+    links than that, and within about one percent beyond.
     """
     occ = occurrences_frame(_news_raw(spark, data_dir)).where(
         F.col("link").isNotNull() & F.col("published_at").isNotNull()
     ).select(F.to_date("published_at").alias("ds"), "link")
-    approx = occ.groupBy("ds").agg(F.approx_count_distinct("link", rsd).alias("approx"))
-    small = approx.where(F.col("approx") < exact_below).select("ds")
-    exact = occ.join(small, "ds", "left_semi").distinct().groupBy("ds").agg(F.count(F.lit(1)).alias("exact"))
-    return approx.join(exact, "ds", "left").select(
-        "ds", F.coalesce("exact", "approx").cast("bigint").alias("approx_articles")
-    )
+    sketches = occ.groupBy("ds").agg(F.theta_sketch_agg("link", log2_entries).alias("links"))
+    return sketches.select("ds", F.theta_sketch_estimate("links").cast("bigint").alias("approx_articles"))
 
 
 def news_load_latency(spark: SparkSession, data_dir: str, late_hours: float = 48.0) -> DataFrame:
@@ -227,7 +222,7 @@ def news_price_reaction(spark: SparkSession, data_dir: str, horizon_days: int =
         F.col("b.price").alias("price"),
         F.col("b.next_time").alias("next_time"),
         F.col("b.next_close").alias("next_close"),
-        (F.col("b.next_close") / F.col("b.price") - 1).alias("reaction"),
+        (F.col("b.next_close") / F.nullif(F.col("b.price"), F.lit(0)) - 1).alias("reaction"),
     )
 
 

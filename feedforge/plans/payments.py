@@ -104,10 +104,11 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("transaction_id").alias("original_id"),
         F.col("amount").alias("original_amount"),
         "currency",
+        F.lit(True).alias("known"),
     )
     out = per_original.join(originals, "original_id", "left")
     status = (
-        F.when(F.col("original_amount").isNull(), "orphan")
+        F.when(F.col("known").isNull(), "orphan")
         .when(F.col("refunded") >= F.col("original_amount"), "full")
         .otherwise("partial")
     )
@@ -131,15 +132,16 @@ def balance_continuity_check(spark: SparkSession, data_dir: str, tolerance: floa
     """Check each account's reported ending balances against the previous balance plus
     the transaction amount and fee, in order of initiation (then transaction id).
 
-    One row per current transaction with a reported ending balance and a predecessor:
-    expected_balance = previous ending balance + amount + fee (a missing fee counts as 0),
+    One row per current transaction with a reported ending balance and an earlier one:
+    expected_balance = previous reported balance + amounts and fees since then (missing ones
+    count as 0; transactions without a balance take part),
     difference = ending_balance - expected_balance, consistent when |difference| <=
     ``tolerance``, per currency of the balance.
     """
     raw = _payments_raw(spark, data_dir)
     versions = transaction_versions(raw).where(F.col("transaction_id").isNotNull())
     latest = latest_per_key(versions, ["transaction_id"], ["updated_at", "loaded_ts", "info_json"])
-    rows = latest.where(F.col("account").isNotNull() & F.col("ending_balance").isNotNull()).select(
+    rows = latest.where(F.col("account").isNotNull()).select(
         "account",
         "currency",
         "transaction_id",
@@ -149,10 +151,12 @@ def balance_continuity_check(spark: SparkSession, data_dir: str, tolerance: floa
         "ending_balance",
     )
     w = Window.partitionBy("account", "currency").orderBy("initiated_at", "transaction_id")
-    with_prev = rows.withColumn("previous_balance", F.lag("ending_balance").over(w)).where(
-        F.col("previous_balance").isNotNull()
-    )
-    expected = F.col("previous_balance") + F.coalesce("amount", F.lit(0)) + F.coalesce("fee", F.lit(0))
+    moved = rows.withColumn("moved", F.sum(F.coalesce("amount", F.lit(0)) + F.coalesce("fee", F.lit(0))).over(w))
+    reported = F.when(F.col("ending_balance").isNotNull(), F.struct("ending_balance", "moved"))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    last = moved.withColumn("last", F.last(reported, ignorenulls=True).over(before))
+    with_prev = last.where(F.col("last").isNotNull() & F.col("ending_balance").isNotNull()).withColumn("previous_balance", F.col("last.ending_balance"))
+    expected = F.col("previous_balance") + F.col("moved") - F.col("last.moved")
     out = with_prev.withColumn("expected_balance", expected.cast("decimal(28,2)")).withColumn(
         "difference", (F.col("ending_balance") - F.col("expected_balance")).cast("decimal(28,2)")
     )

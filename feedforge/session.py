@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import Column, SparkSession
@@ -61,15 +62,15 @@ def as_of_sql(as_of=None) -> str:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job state: checkpoints, published tables and history versions.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only when that is unset (a local
-    session, as in tests) is a private folder created and registered as the checkpoint dir.
+    The cluster names it in ``spark.checkpoint.dir``. A local session without that setting gets a
+    private folder; on a cluster no machine's own folder would do, so it is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        import tempfile
-
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="feedforge-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

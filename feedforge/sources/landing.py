@@ -30,6 +30,9 @@ def path_day(path="path") -> Column:
     return F.regexp_extract(F.col(path), DATE_IN_NAME, 1).try_cast("date")
 
 
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def current_files(landing: DataFrame) -> DataFrame:
     """The current version of every landing path."""
     return latest_per_key(landing, ["path"], ["modified_at", "content"])
@@ -46,14 +49,12 @@ def is_blank(content="content") -> Column:
 
 def parse_check(content: str, feed: Column) -> Column:
     """Validation reason of a landing payload: 'empty', 'invalid_json', 'wrong_shape' or
-    NULL when valid. A document must be one complete JSON value: text after the closing
-    bracket of an array or object makes it invalid."""
+    NULL when valid. A document must be one complete JSON value: as an element before an end
+    mark it must leave an array of exactly two."""
     text = F.col(content)
     parsed = F.try_parse_json(text)
-    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
-    last = F.substring(trimmed, -1, 1)
-    first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
-    complete = F.when(first == "[", last == "]").when(first == "{", last == "}").otherwise(F.lit(True))
+    framed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end#"]'))), "$", "array<variant>")
+    complete = F.coalesce((F.size(framed) == 2) & (F.try_variant_get(F.get(framed, F.lit(1)), "$", "string") == "#end#"), F.lit(False))
     is_array = F.try_variant_get(parsed, "$", "array<variant>").isNotNull()
     is_object = F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull()
     shape_ok = F.when(feed == "bars", is_array).when(feed == "news", is_object).otherwise(F.lit(True))
@@ -74,13 +75,13 @@ def write_landing(payloads: DataFrame, root: str) -> None:
     configure(payloads.sparkSession)
     payloads.select("payload", "modified_at", "feed", "entity", "ds").write.mode("overwrite").partitionBy(
         "feed", "entity", "ds"
-    ).json(root)
+    ).option("timestampNTZFormat", _MICROSECONDS).json(root)
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """Read payloads stored by :func:`write_landing` without parsing them."""
     configure(spark)
-    return spark.read.schema(LANDING_STORE_SCHEMA).json(root)
+    return spark.read.schema(LANDING_STORE_SCHEMA).option("timestampNTZFormat", _MICROSECONDS).json(root)
 
 
 def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
