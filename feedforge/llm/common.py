@@ -130,6 +130,8 @@ def in_id_ranges(df: DataFrame, id_col: str, descending: bool = False) -> DataFr
     key = F.coalesce(F.col(id_col).cast("double"), F.lit(-float("inf")))
     found = df.select(F.col(id_col).cast("double").alias("id")).approxQuantile("id", [i / parts for i in range(1, parts)], 0.2 / parts)
     splits = [-float("inf"), *sorted(set(found)), float("inf")]
+    if len(splits) == 2:
+        return df.withColumn("range", F.lit(0))
     numbered = Bucketizer(splits=splits, inputCol="__key", outputCol="range").transform(df.withColumn("__key", key)).drop("__key")
     last = len(splits) - 2
     return numbered.withColumn("range", (F.lit(last) - F.col("range") if descending else F.col("range")).cast("int"))

@@ -355,8 +355,10 @@ def encode(docs: DataFrame, model: bytes, samples: int = SAMPLES, id_col: str =
 
 
 def decode(encoded: DataFrame, model: bytes, pieces_col: str = "pieces", name: str = "text") -> DataFrame:
-    """``encoded`` with the text of its pieces under ``name``; NULL pieces give NULL."""
+    """``encoded`` with the text of its pieces under ``name``, which replaces a column of that
+    name; NULL pieces give NULL."""
     common.prepare(encoded.sparkSession)
+    encoded = encoded.drop(name)
     schema = encoded.withColumn(name, F.lit("")).schema
     at = encoded.columns.index(pieces_col)
 

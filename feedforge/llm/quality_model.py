@@ -180,9 +180,10 @@ def score(docs: DataFrame, network: Network | None, vectors: np.ndarray, name: s
     """``docs`` with the probability that a document is of quality 1, under ``name``.
 
     NULL and empty texts are scored as texts without words. Without a network (no labels
-    of both kinds) every score is 1, which keeps all documents.
+    of both kinds) every score is 1, which keeps all documents. A column called ``name`` is replaced.
     """
     common.prepare(docs.sparkSession)
+    docs = docs.drop(name)
     at = len(docs.columns)
     schema = docs.withColumn(name, F.lit(0.0)).schema
 

@@ -105,13 +105,14 @@ def mix(docs: DataFrame, **options) -> DataFrame:
 
     Sorting by position mixes the sources evenly. NULL is a source of its own; documents
     without a word count as one token; rows that share an id go together. An empty table
-    gives an empty mix.
+    gives an empty mix. Columns called pass and position are replaced.
     """
-    positions = plan(docs, **options).withColumnRenamed("source", "__source").checkpoint()
+    docs = docs.drop("pass", "position")
+    positions = plan(docs, **options).select(F.col("source").alias("__source"), F.col("positions").alias("__positions")).checkpoint()
     if positions.count() <= _BROADCAST_SOURCES:
         positions = F.broadcast(positions)
     joined = docs.join(positions, F.col("source").eqNullSafe(F.col("__source")))
-    found = joined.select(*docs.columns, F.posexplode(F.element_at("positions", _block())).alias("pass", "position"))
+    found = joined.select(*docs.columns, F.posexplode(F.element_at("__positions", _block())).alias("pass", "position"))
     return found
 
 
@@ -122,5 +123,6 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_small_sources(docs: DataFrame, max_passes: float = 2.0) -> DataFrame:
-    """``docs`` whole, with documents of small sources repeated up to ``max_passes`` times."""
-    return mix(docs, evenness=1.0, max_passes=max_passes, keep_all=True).select(docs.columns)
+    """``docs`` whole, with documents of small sources repeated up to ``max_passes`` times, and
+    without the columns that :func:`mix` adds."""
+    return mix(docs, evenness=1.0, max_passes=max_passes, keep_all=True).drop("pass", "position")
