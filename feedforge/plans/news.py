@@ -53,11 +53,12 @@ def occurrences_frame(raw: DataFrame) -> DataFrame:
     )
 
 
-def article_frame(raw: DataFrame) -> DataFrame:
+def article_frame(raw: DataFrame, *texts: str) -> DataFrame:
     """One row per distinct link with the fields of its latest occurrence (ties: larger
-    title), first and last load, and how many responses and companies carried it."""
+    title), first and last load, and how many responses and companies carried it. Long
+    columns such as summary are carried along only if named in ``texts``."""
     occ = occurrences_frame(raw).where(F.col("link").isNotNull())
-    latest = F.max(F.struct("loaded_ts", "title", "published_at", "source_title", "summary"))
+    latest = F.max(F.struct("loaded_ts", "title", "published_at", "source_title", *texts))
     return occ.groupBy("link").agg(
         latest.alias("w"),
         F.min("loaded_ts").alias("first_loaded_at"),
@@ -75,7 +76,7 @@ def article_frame(raw: DataFrame) -> DataFrame:
         "companies",
         "occurrences",
         F.col("w.source_title").alias("source_title"),
-        F.col("w.summary").alias("summary"),
+        *[F.col("w")[t].alias(t) for t in texts],
     )
 
 
@@ -113,6 +114,15 @@ def news_top_sources(spark: SparkSession, data_dir: str, top: int = 5) -> DataFr
     return ranked.where(F.col("rank") <= top).select("month", "rank", "source_title", "articles")
 
 
+def news_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct articles per source, searched company and month of publication (UTC), from all
+    occurrences. Source and company count as written; occurrences without either are left out."""
+    known = ["link", "published_at", "source_title", "company"]
+    occ = occurrences_frame(_news_raw(spark, data_dir)).dropna(subset=known)
+    month = F.trunc("published_at", "month").alias("month")
+    return occ.groupBy("source_title", "company", month).agg(F.count_distinct("link").alias("articles"))
+
+
 def news_company_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of searched companies sharing articles, with the number of shared links."""
     occ = occurrences_frame(_news_raw(spark, data_dir))
@@ -143,7 +153,7 @@ def news_title_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_near_duplicate_summaries(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of different articles whose summaries have word 3-shingle Jaccard >= threshold."""
-    arts = article_frame(_news_raw(spark, data_dir)).where(F.col("summary").isNotNull())
+    arts = article_frame(_news_raw(spark, data_dir), "summary").where(F.col("summary").isNotNull())
     sets = shingle_sets(arts, "link", "summary", k=3)
     pairs = similar_pairs(sets, threshold=threshold)
     return pairs.select(F.col("id_a").alias("link_a"), F.col("id_b").alias("link_b"), "similarity")
