@@ -70,8 +70,7 @@ def search(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFra
     index = members.select(F.explode(_segments(F.col("code"))).alias("s"), "code", "ids").select("s.*", "code", "ids")
     enough = min(k, firsts.limit(k).count())
     waiting = queries.where(F.col("code").isNotNull()).select(F.col("code").alias("query")).distinct().checkpoint()
-    found = waiting.join(members, F.lit(False)).select("query", F.lit(0).alias("distance"), F.explode("ids").alias("id"))
-    done = None
+    found = done = None
     best = Window.partitionBy("query").orderBy("distance", "id")
     for radius in range(BITS + 1):
         flips = F.lit([sum(1 << b for b in bits) for bits in combinations(range(BITS), radius)])
@@ -84,7 +83,7 @@ def search(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFra
         nearest = F.coalesce(*[F.when(a == radius, i) for i, a in enumerate(apart)])
         met = probes.join(index, ["segment", "value"]).where((F.least(*apart) == radius) & (nearest == F.col("segment")))
         new = met.select("query", F.bit_count(differs).alias("distance"), F.explode("ids").alias("id"))
-        found = found.unionByName(new).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).checkpoint()
+        found = (new if found is None else found.unionByName(new)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).checkpoint()
         reached = found.groupBy("query").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("furthest"))
         covered = reached.where((F.col("n") >= enough) & (F.col("furthest") < SEGMENTS * (radius + 1))).select("query")
         ready = found.join(covered, "query", "left_semi")
