@@ -49,7 +49,8 @@ class TextEncoder:
         size = self.tokenizer.get_vocab_size()
         # Byte-level pieces have one character per byte.
         self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
+        self.openings: dict[str, bytes] = {}  # first words, which no space precedes
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
@@ -59,10 +60,12 @@ class TextEncoder:
         parts = [t.split(" ") for t in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        fresh = set(chain.from_iterable(parts)) - self.known.keys()
+            self.openings.clear()
+        fresh = set(chain.from_iterable(parts)).difference(self.known)  # looks up the new words, not all known ones
         # Other white space beside a space may take it: texts with such words are encoded whole.
-        self.known.update(dict.fromkeys(w for w in fresh if w != w.strip() or not w))
-        missing = list(fresh - self.known.keys())
+        unsafe = {w for w in fresh if w != w.strip() or not w}
+        self.known.update(dict.fromkeys(unsafe))
+        missing = list(fresh - unsafe)
         if missing:
             ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(missing)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.cumsum([len(w.encode()) + 1 for w in missing])
@@ -72,11 +75,17 @@ class TextEncoder:
         return [self._joined(t, p) for t, p in zip(texts, parts, strict=True)]
 
     def _joined(self, text: str, parts: list[str]) -> bytes:
+        first = parts[0]
         words = list(map(self.known.__getitem__, parts))
-        if None in words[1:] or parts[0] != parts[0].strip():
+        if first and words[0] is None:
+            return self._whole(text)
+        if first not in self.openings:
+            self.openings[first] = self._whole(first) if first else b""
+        words[0] = self.openings[first]
+        try:
+            return b"".join(words)
+        except TypeError:  # a None: some word cannot be taken alone
             return self._whole(text)
-        words[0] = self._whole(parts[0]) if parts[0] else b""
-        return b"".join(words)
 
 
 @lru_cache(maxsize=1)
@@ -85,29 +94,40 @@ def _encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
+def _counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ids and their counts, without sorting: for ids of a vocabulary's size."""
+    counts = np.bincount(ids)
+    known = np.flatnonzero(counts)
+    return known, counts[known]
+
+
+def _places(known: np.ndarray) -> np.ndarray:
+    """For each id up to the largest of ``known``, its place there."""
+    places = np.zeros(known[-1] + 1, np.int32)
+    places[known] = np.arange(len(known))
+    return places
+
+
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(numbering, offsets, words)`` of 32-bit ids: see the module's text."""
     if not len(ids):
         return np.zeros(0, np.uint32), np.zeros(1, np.uint32), np.zeros(0, np.uint64)
-    if ids.max() < 1 << 20:  # a vocabulary's ids: count them in place of sorting
-        counts = np.bincount(ids)
-        known = np.flatnonzero(counts)
-        which, counts = (np.cumsum(counts > 0) - 1)[ids], counts[known]
-    else:
-        known, which, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    known, counts = np.unique(ids, return_counts=True) if ids.max() >= 1 << 20 else _counted(ids)
     order = np.argsort(-counts, kind="stable")
-    order = order[counts[order] > 1]
-    rank = np.full(len(known), -1)
-    rank[order] = np.arange(len(order))
+    numbering = known[order[counts[order] > 1]]
+    # Number and width of each distinct id; those that occur once escape.
+    values, widths = known.astype(np.uint64), np.full(len(known), 64, np.uint8)
+    ranks = np.arange(len(numbering))
+    values[order[: len(ranks)]] = ranks
+    widths[order[: len(ranks)]] = np.frexp(ranks.astype(float))[1]  # bit length
+    which = _places(known)[ids] if known[-1] < 1 << 20 else np.searchsorted(known, ids)
     blocks = -(-len(ids) // BLOCK)
     number = np.zeros((blocks, BLOCK + 60), np.uint64)
     bits = np.zeros((blocks, BLOCK + 60), np.uint8)
-    padded = np.zeros(blocks * BLOCK, np.int64)
-    padded[: len(ids)] = rank[which]
-    width = np.frexp(padded.astype(float))[1].astype(np.uint8)  # bit length
-    width[padded < 0] = 64
-    padded[: len(ids)] = np.where(padded[: len(ids)] < 0, ids, padded[: len(ids)])
-    number[:, :BLOCK], bits[:, :BLOCK] = padded.reshape(blocks, BLOCK).astype(np.uint64), width.reshape(blocks, BLOCK)
+    for table, column in ((number, values), (bits, widths)):
+        padded = np.zeros(blocks * BLOCK, table.dtype)
+        padded[: len(ids)] = column[which]
+        table[:, :BLOCK] = padded.reshape(blocks, BLOCK)
     # The widest number among the next 1, 2, 4, ... of each place gives the selector that fits.
     widest = [bits]
     for step in (1, 2, 4, 8, 16):
@@ -134,12 +154,15 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order_of = np.argsort(block, kind="stable")
     block, start, selector = block[order_of], start[order_of], selector[order_of]
     words = selector.astype(np.uint64) << np.uint64(60)
+    number, first = number.ravel(), block * (BLOCK + 60) + start
     for s in np.unique(selector):
         mine = np.flatnonzero(selector == s)
+        places, packed = first[mine], words[mine]
         for i in range(COUNTS[s]):
-            words[mine] |= number[block[mine], start[mine] + i] << np.uint64(i * WIDTHS[s])
+            packed |= number[places + i] << np.uint64(i * WIDTHS[s])
+        words[mine] = packed
     offsets = np.concatenate(([0], np.cumsum(np.bincount(block, minlength=blocks))))
-    return known[order].astype(np.uint32), offsets.astype(np.uint32), words
+    return numbering.astype(np.uint32), offsets.astype(np.uint32), words
 
 
 def unpack(size: int, numbering: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> np.ndarray:
