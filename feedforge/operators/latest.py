@@ -25,15 +25,16 @@ def latest_per_key(
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     payload = [c for c in df.columns if c not in keys]
+    places = {o: f"__o{i}" for i, o in enumerate(order) if isinstance(o, str)}  # these travel once
     winner = F.struct(
         *[c.alias(f"__o{i}") for i, c in enumerate(order_cols)],
-        *[F.col(f"`{c}`").alias(c) for c in payload],
+        *[F.col(f"`{c}`").alias(c) for c in payload if c not in places],
     )
     aggs = [F.max(winner).alias("__w")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = df.groupBy(*keys).agg(*aggs)
-    cols = [*keys, *[F.col("__w")[c].alias(c) for c in payload]]
+    cols = [*keys, *[F.col("__w")[places.get(c, c)].alias(c) for c in payload]]
     if count_as:
         cols.append(count_as)
     return out.select(*cols)

@@ -162,20 +162,17 @@ def moving_average_close(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def with_returns(days: DataFrame) -> DataFrame:
+    """Daily rows with the previous day that has data, its close, and the return since then."""
+    w = Window.partitionBy("_ticker").orderBy("ds")
+    out = days.withColumns({"prev_ds": F.lag("ds").over(w), "prev_close": F.lag("close").over(w)})
+    return out.withColumn("ret", F.when(F.col("prev_close") != 0, F.col("close") / F.col("prev_close") - 1))
+
+
 def ticker_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close-to-close return between consecutive days with data."""
-    days = daily_ohlcv_rollup(spark, data_dir)
-    w = Window.partitionBy("_ticker").orderBy("ds")
-    out = days.select(
-        "_ticker",
-        "ds",
-        F.lag("ds").over(w).alias("prev_ds"),
-        "close",
-        F.lag("close").over(w).alias("prev_close"),
-    ).where(F.col("prev_ds").isNotNull())
-    return out.withColumn(
-        "ret", F.when(F.col("prev_close") != 0, F.col("close") / F.col("prev_close") - 1)
-    )
+    days = with_returns(daily_ohlcv_rollup(spark, data_dir)).where(F.col("prev_ds").isNotNull())
+    return days.select("_ticker", "ds", "prev_ds", "close", "prev_close", "ret")
 
 
 def bar_volume_anomalies(spark: SparkSession, data_dir: str, window_days: int = 20, min_days: int = 10, z_limit: float = 3.0) -> DataFrame:

@@ -187,6 +187,20 @@ def news_load_latency(spark: SparkSession, data_dir: str, late_hours: float = 48
     )
 
 
+def ticker_articles(raw: DataFrame, tickers: DataFrame) -> DataFrame:
+    """``(link, ticker, published_at)``: dated articles of each ticker's searched company. Names are
+    compared without case and surrounding white space; an article can belong to several tickers."""
+
+    def name(column: str):
+        return F.lower(F.trim(column, F.lit(" \t\r\n"))).alias("match")
+
+    occ = occurrences_frame(raw).where(F.col("link").isNotNull() & F.col("company").isNotNull())
+    arts = article_frame(raw).where(F.col("published_at").isNotNull()).select("link", "published_at")
+    companies = occ.select("link", name("company")).distinct()
+    searched = tickers.where(F.col("news_query").isNotNull()).select("ticker", name("news_query"))
+    return arts.join(companies, "link").join(searched, "match").select("link", "ticker", "published_at").distinct()
+
+
 def news_price_reaction(spark: SparkSession, data_dir: str, horizon_days: int = 3) -> DataFrame:
     """Each article joined to the first hourly bar of its company's ticker at or after
     publication (within ``horizon_days``), with the next bar's price change.
@@ -195,14 +209,7 @@ def news_price_reaction(spark: SparkSession, data_dir: str, horizon_days: int =
     ``horizon_days`` days after it, so each article meets only the bars of those days and
     the work is spread by day rather than by ticker.
     """
-    raw = _news_raw(spark, data_dir)
-    occ = occurrences_frame(raw).where(F.col("link").isNotNull() & F.col("company").isNotNull())
-    arts = article_frame(raw).where(F.col("published_at").isNotNull()).select("link", "published_at")
-    companies = occ.select("link", F.lower(F.trim("company")).alias("match")).distinct()
-    tickers = read_table(spark, data_dir, "tickers").where(F.col("news_query").isNotNull()).select(
-        "ticker", F.lower(F.trim("news_query")).alias("match")
-    )
-    pairs = arts.join(companies, "link").join(tickers, "match").select("link", "ticker", "published_at").distinct()
+    pairs = ticker_articles(_news_raw(spark, data_dir), read_table(spark, data_dir, "tickers"))
 
     bars = current_bars_frame(read_table(spark, data_dir, "bar_raw")).where(F.col("close").isNotNull())
     w = Window.partitionBy("_ticker").orderBy("datetime")

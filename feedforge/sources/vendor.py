@@ -22,10 +22,9 @@ def extract(requests: DataFrame, fetcher: Callable[[dict], Iterable[str]], paral
 
     def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for req in batch.to_dict("records"):
-                for page, payload in enumerate(fetcher(req)):
-                    rows.append({**req, "page": page, "payload": payload})
-            yield pd.DataFrame(rows, columns=[*cols, "page", "payload"])
+            for req in batch.to_dict("records"):  # only the pages of one request are held at a time
+                rows = [{**req, "page": page, "payload": payload} for page, payload in enumerate(fetcher(req))]
+                if rows:
+                    yield pd.DataFrame(rows, columns=[*cols, "page", "payload"])
 
     return requests.repartition(parallelism).mapInPandas(fetch_all, out_schema)

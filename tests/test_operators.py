@@ -15,7 +15,8 @@ from feedforge.operators.similarity import shingle_sets, similar_pairs
 from feedforge.plans import staging
 from feedforge.plans.bars import pack_records
 from feedforge.plans.landing import request_window_frame
-from feedforge.operators.quality import age_seconds, freshness_status, null_counts, unique_summary
+from feedforge.operators.quality import age_seconds, freshness_status, null_and_unique_failures, null_counts, unique_summary
+from feedforge.sources.vendor import extract
 
 T0 = "2020-01-01 00:00:00"
 T1 = "2021-01-01 00:00:00"
@@ -158,3 +159,22 @@ def test_null_and_unique_checks(spark):
     assert nn == {"u": 2, "j": 1}
     (u,) = unique_summary(df, "u").collect()
     assert (u.failures, u.duplicate_rows) == (1, 2)
+
+
+def test_one_pass_counts_nulls_and_repeated_values(spark):
+    df = spark.createDataFrame([("x", 1), ("x", None), ("y", 2), (None, None), (None, 3)], "u string, j int")
+
+    def failures(rows):
+        return {(r.column_name, r.rule): r.failures for r in null_and_unique_failures(rows, ["u", "j"], "u").collect()}
+
+    assert failures(df) == {("u", "unique"): 1, ("u", "not_null"): 2, ("j", "not_null"): 2}
+    assert set(failures(df.where("false")).values()) == {0}
+
+
+def test_extract_keeps_every_page_of_a_request(spark):
+    requests = spark.createDataFrame([("a", 0), ("b", 2), ("c", 3)], "entity string, pages int")
+    # A made-up vendor that answers with as many pages as the request names.
+    got = extract(requests, lambda r: (f"{r['entity']}{i}" for i in range(r["pages"])), parallelism=2)
+    assert sorted((r.entity, r.page, r.payload) for r in got.collect()) == [
+        ("b", 0, "b0"), ("b", 1, "b1"), ("c", 0, "c0"), ("c", 1, "c1"), ("c", 2, "c2"),
+    ]
