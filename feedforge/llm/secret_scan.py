@@ -1,8 +1,9 @@
 """Secrets in texts, with a random forest that removes false positives.
 
-Candidates are long runs of key characters with a digit, and quoted values after an
-assignment. The forest judges each by its length, its changes of character class, how much
-of it consists of dictionary words, whether it is part of a path, and the words before it.
+Candidates are long runs of key characters with a digit or a capital, and all values after an
+assignment, quoted or not. The forest judges each by its length, its changes of character class,
+how much of it consists of dictionary words or reads like words, whether it is part of a path,
+and the words before it.
 It is trained from labelled findings: pass your own, or use the examples made here.
 """
 
@@ -20,7 +21,9 @@ from feedforge.llm import common
 
 KEY_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 MIN_RUN = 12
-ASSIGNED = re.compile(r"""[=:]\s?["']([^"'\s]{8,256}+)["']""")
+# A value ends at white space, at a quote, or where the next parameter is named; "://" assigns nothing.
+ASSIGNED = re.compile(r"""(?:=++>?|:(?!//)[:=]*+)\s*+["']?((?:[^\s"'?&;,]|[?&;,](?!\w++[=:]))++)""")
+CLOSING = ".,;:)]}>"  # punctuation that follows an unquoted value
 CONTEXT = 60  # characters before a candidate that hold its neighbouring words
 
 # Words before a value that speak for a secret, and for something public.
@@ -32,10 +35,18 @@ DICTIONARY = frozenset(
     "private section chapter page image figure table part version release build source module package static assets index main data file files "
     "home docs document report january february march april may june july august september october november december the and for with from".split()
 )
-FEATURES = ["length", "transitions", "digits", "distinct", "hex", "coverage", "path", "secret_word", "public_word", "assigned"]
+# Neighbouring letters that are frequent in English, German, French and Spanish words.
+LETTER_PAIRS = frozenset(
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce li ch ll be ma si om ur "
+    "ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie wh ee wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh ir su id os iv "
+    "ia am fi ci vi pl ig tu ev ld ry mp fe bl ab gh ty op wo sa ay ex ke fr oo av ag if ap gr od bo sp rd do uc bu ei ov by rm ep tt oc fa ef cu rn sc gi da yo cr cl du ga "
+    "qu ue ff ba ey ls va um pp ua up lu go ht ru ug ds lt pi rc rr eg au ck ew mu br bi pt ak pu ui rg ib tl ny ki rk ys ob mm fu ph og ms ye ud mb ip ub oi rl gu dr hr cc tw ft "
+    "wn nu af hu nn eo vo rv nf xp gn sm fl iz ok nl my gl aw ju oa eq sy sl ps jo lf nv je nk kn gs dy hy ze ks bs uf zu uh lb kt eb eu ka nz tz ja ko ek ux".split()
+)
+FEATURES = ["length", "transitions", "digits", "distinct", "hex", "coverage", "path", "secret_word", "public_word", "assigned", "wordlike", "symbols", "capitals"]
 REDACTED = "[SECRET]"
-_DIGIT = re.compile("[0-9]")
-_REST = re.compile("[A-Za-z0-9+/_-]*={0,2}")
+_RUN = re.compile("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{10,}+={0,2}")
+_TELLING = re.compile("[A-Z0-9]")
 _LETTERS = re.compile(r"[A-Za-z]{3,}")
 _WORDS = re.compile(r"[A-Za-z]+[0-9]{0,3}")
 
@@ -50,6 +61,8 @@ def describe(before: str, value: str) -> list[float]:
     covered = sum(len(w) for w in _LETTERS.findall(value) if w.lower() in DICTIONARY)
     words = [w.lower() for w in _WORDS.findall(before.replace("_", " "))[-3:]]
     joined = before[len(before.rstrip("/.:\\")) :] if before else ""
+    letters = value.lower()
+    pairs = [a + b for a, b in zip(letters, letters[1:], strict=False) if a.isalpha() and b.isalpha()]
     n = max(len(value), 1)
     return [
         len(value),
@@ -62,23 +75,32 @@ def describe(before: str, value: str) -> list[float]:
         float(any(w in SECRET_WORDS for w in words)),
         float(any(w in PUBLIC_WORDS for w in words)),
         float(before.rstrip(" \"'")[-1:] in ("=", ":") and before != ""),
+        sum(p in LETTER_PAIRS or not p.isascii() for p in pairs) / max(len(pairs), 1),
+        sum(not c.isalnum() for c in value) / n,
+        sum(k == 1 for k in kinds) / n,
     ]
 
 
 def _key_runs(text: str) -> list[tuple[int, int]]:
-    """Runs of key characters with a digit: found by their first digit, which is rare in prose."""
-    runs, at = [], 0
-    while digit := _DIGIT.search(text, at):
-        start = at + len(text[at : digit.start()].rstrip(KEY_CHARACTERS))
-        at = _REST.match(text, digit.start()).end()
-        if at - start >= MIN_RUN:
-            runs.append((start, at))
-    return runs
+    """Runs of key characters with a digit or a capital; others are words, alone or joined."""
+    return [m.span() for m in _RUN.finditer(text) if len(m[0]) >= MIN_RUN and _TELLING.search(m[0])]
+
+
+def _assigned(text: str) -> list[tuple[int, int]]:
+    """Values after an equals sign or colon, of any length, without the punctuation that follows."""
+    found = []
+    for m in ASSIGNED.finditer(text):
+        start, end = m.span(1)
+        if text[start - 1] not in "\"'":
+            end = start + len(m[1].rstrip(CLOSING))
+        if end > start:
+            found.append((start, end))
+    return found
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Spans of possible secrets in order, none overlapping; assigned values come first."""
-    assigned = [m.span(1) for m in ASSIGNED.finditer(text)]
+    assigned = _assigned(text)
     taken = iter([*assigned, (len(text) + 1, len(text) + 1)])
     start, end = next(taken)
     found = []
@@ -133,9 +155,9 @@ class Forest:
         return total / len(self.trees)
 
 
-def example_findings(count: int = 2400, seed: int = 5) -> pd.DataFrame:
-    """Labelled findings ``(before, value, is_secret)`` made up by rule: random keys in code and
-    prose, against checksums, ids, paths, placeholders and plain numbers."""
+def example_findings(count: int = 4800, seed: int = 5) -> pd.DataFrame:
+    """Labelled findings ``(before, value, is_secret)`` made up by rule: random keys and passwords in
+    code and prose, against checksums, ids, paths, placeholders, names, words and plain numbers."""
     random = np.random.default_rng(seed)
     hexes, numbers = "0123456789abcdef", "0123456789"
     both = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
@@ -149,11 +171,25 @@ def example_findings(count: int = 2400, seed: int = 5) -> pd.DataFrame:
     def one_of(*options):
         return str(random.choice(options))
 
+    follow = {a: "".join(b for b in "abcdefghijklmnopqrstuvwxyz" if a + b in LETTER_PAIRS) for a in "abcdefghijklmnopqrstuvwxyz"}
+
+    def word(low, high):
+        """Letters that mostly follow each other as in words."""
+        letters = drawn(follow, 1, 2)
+        for _ in range(random.integers(low, high) - 1):
+            letters += drawn(follow[letters[-1]] if random.random() < 0.95 and follow[letters[-1]] else follow, 1, 2)
+        return letters
+
+    def password():
+        plain = word(5, 10)
+        swapped = "".join({"o": "0", "a": "4", "e": "3", "i": "1", "s": "5"}.get(c, c) if random.random() < 0.5 else c for c in plain)
+        return one_of(swapped, swapped.capitalize()) + one_of("", *"!@#$%&*-_") + drawn(numbers, 1, 4)
+
     made = []
     for _ in range(count):
         secret, public = one_of(*sorted(SECRET_WORDS)), one_of(*sorted(PUBLIC_WORDS))
         sign = one_of(' = "', ": ", "=", ' : "', " ")
-        kind = random.integers(0, 9)
+        kind = random.integers(0, 16)
         if kind <= 3:
             value = [lambda: drawn(hexes, 24, 65), lambda: drawn(both, 16, 65), lambda: drawn(both + "+/", 24, 90), lambda: drawn(both + "!@#$%&*", 10, 30)][kind]()
             made.append((one_of("", "my ", "set the ", "use ") + secret + sign, value, 1))
@@ -165,8 +201,28 @@ def example_findings(count: int = 2400, seed: int = 5) -> pd.DataFrame:
             made.append((one_of("of ", "the ", secret + sign, public + sign), drawn(numbers, 12, 20), 0))
         elif kind == 7:
             made.append((secret + sign, one_of("x", "0", "1", "a") * int(random.integers(10, 30)) + drawn(numbers, 0, 2), 0))
-        else:
+        elif kind == 8:
             made.append((one_of("of ", "and ", "the "), drawn(hexes + both, 32, 65), int(random.random() < 0.7)))
+        elif kind == 9:
+            value = one_of("", "AKIA") + drawn(both[:26] + one_of("", "234567"), 16, 33)
+            made.append((one_of("", "of ", "and ", "the ", secret + sign), value, 1))
+        elif kind == 10:
+            made.append((one_of("", "of ", "and ", "the ", secret + sign), drawn(both[:52], 16, 41), 1))
+        elif kind == 11:
+            made.append((secret + one_of("=", ": ", ' = "'), one_of(password(), drawn(both + "!@#$%&*", 8, 16)), 1))
+        elif kind == 12:
+            value = word(1, 16)
+            made.append((one_of(secret, public, word(2, 9)) + one_of(": ", "=", ":\n"), one_of(value, value.capitalize(), value.upper()), 0))
+        elif kind == 13:
+            value = word(12, 24)
+            made.append((one_of("", "of ", "the ", ". "), one_of(value.capitalize(), value.upper()), 0))
+        elif kind == 14:
+            parts = [word(2, 10) for _ in range(random.integers(2, 5))]
+            value = one_of("".join(w.capitalize() for w in parts), parts[0] + "".join(w.capitalize() for w in parts[1:]), "_".join(parts).upper(), "-".join(parts), "/".join(parts).title())
+            made.append((one_of("", "of ", "the ", word(2, 9) + "=", word(2, 9) + ": "), value, 0))
+        else:
+            value = one_of(drawn(numbers, 1, 9), drawn(numbers, 1, 4) + one_of("%", "px", ".0", ":00"), "#" + drawn(hexes, 6, 7), password())
+            made.append((one_of(public, word(2, 9)) + one_of(": ", "=", ":"), value, 0))
     return pd.DataFrame(made, columns=["before", "value", "is_secret"])
 
 
