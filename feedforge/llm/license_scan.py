@@ -1,5 +1,8 @@
 """Licence statements in documents, paragraph by paragraph.
 
+A paragraph is a single line, and also each run of lines between blank ones, since notices are
+often wrapped over several lines.
+
 A logistic regression on word n-grams assigns each paragraph a licence family or ``unknown``.
 It is trained on variants of known statements and on sentences that only sound like them, and
 a temperature fitted on held-back variants calibrates its probabilities. A prediction is
@@ -16,7 +19,7 @@ import json
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedforge.llm import common
@@ -139,32 +142,57 @@ class LicenseModel:
         return _table(spark, rows, "gram: string, weights: array<double>")
 
 
+def _blocks(text: Column) -> Column:
+    """Runs of lines between blank ones, as ``(block, lines)``: the number of the first, and all of them."""
+
+    def cut(lines: Column, blank: Column) -> Column:
+        spans = F.zip_with(
+            F.concat(F.array(F.lit(-1)), blank), F.concat(blank, F.array(F.size(lines))), lambda a, b: F.struct((a + 1).alias("first"), (b - a - 1).alias("size"))
+        )
+        return F.transform(F.filter(spans, lambda s: s["size"] > 0), lambda s: F.struct(s["first"].alias("block"), F.slice(lines, s["first"] + 1, s["size"]).alias("lines")))
+
+    def numbers(lines: Column) -> Column:
+        return F.filter(F.transform(lines, lambda line, i: F.when(~line.rlike("\\S"), i)), lambda i: i.isNotNull())
+
+    # Each array is bound to a variable, so that it is made once.
+    return F.flatten(F.transform(F.array(F.split(text, "\n")), lambda lines: F.flatten(F.transform(F.array(numbers(lines)), lambda blank: cut(lines, blank)))))
+
+
 def scan(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, paragraph, family, probability, template_share, confirmed)`` for each paragraph (a line,
-    counted from 0) that states a known licence.
+    """``(id, paragraph, lines, family, probability, template_share, confirmed)`` for each paragraph that
+    states a known licence: its first line, counted from 0, and how many lines it has.
 
+    Several lines are reported together unless one of them alone confirms the same family.
     NULL and empty texts state none. Rows equal in id and text are reported once.
     """
     spark = common.prepare(docs.sparkSession)
     texts = common.texts(docs, text_col, F.col(id_col).alias("id"))
-    lines = texts.select("id", F.xxhash64("text").alias("key"), F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    # A line without any telling word has no known n-gram: its score would be that of an empty one.
-    lines = lines.where(F.arrays_overlap(_words(F.col("line")), F.lit(model.telling_words())))
+    blocks = texts.select("id", F.xxhash64("text").alias("key"), F.explode(_blocks(F.col("text"))).alias("b")).select("id", "key", "b.*")
+    # A paragraph without any telling word has no known n-gram: its score would be that of an empty one.
+    telling = F.lit(model.telling_words())
+    blocks = blocks.where(F.arrays_overlap(_words(F.array_join("lines", "\n")), telling))
+    single = F.transform("lines", lambda line, i: F.struct((F.col("block") + i).alias("paragraph"), F.lit(1).alias("lines"), line.alias("line")))
+    whole = F.array(F.struct(F.col("block").alias("paragraph"), F.size("lines").alias("lines"), F.array_join("lines", "\n").alias("line")))
+    lines = blocks.select("id", "key", "block", F.explode(F.when(F.size("lines") > 1, F.concat(single, whole)).otherwise(single)).alias("p")).select("id", "key", "block", "p.*")
+    lines = lines.where(F.arrays_overlap(_words(F.col("line")), telling))
     # Binding the words to a variable splits each line once.
     found = F.flatten(F.transform(F.array(_words(F.col("line"))), lambda words: F.concat(words, _pairs(words))))
-    grams = lines.select("id", "key", "paragraph", F.explode(found).alias("gram"))
+    grams = lines.select("id", "key", "block", "paragraph", "lines", F.explode(found).alias("gram"))
     # The table has one row per n-gram of the templates: its size doesn't depend on the documents.
-    known = grams.join(F.broadcast(model.weight_table(spark)), "gram").dropDuplicates(["id", "key", "paragraph", "gram"])
+    known = grams.join(F.broadcast(model.weight_table(spark)), "gram").dropDuplicates(["id", "key", "block", "paragraph", "lines", "gram"])
     sums = [F.sum(F.col("weights")[i]) + b for i, b in enumerate(model.intercepts)]
-    scored = known.groupBy("id", "key", "paragraph").agg(F.array(*sums).alias("raw"), F.collect_set("gram").alias("grams"))
+    scored = known.groupBy("id", "key", "block", "paragraph", "lines").agg(F.array(*sums).alias("raw"), F.collect_set("gram").alias("grams"))
     best = F.array_position("raw", F.array_max("raw")).cast("int")
     probability = F.exp(F.array_max("raw") / model.temperature - model._log_sum(F.col("raw"), model.temperature))
-    named = scored.select("id", "paragraph", "grams", F.element_at(F.array(*map(F.lit, model.classes)), best).alias("family"), probability.alias("probability"))
+    named = scored.select("id", "key", "block", "paragraph", "lines", "grams", F.element_at(F.array(*map(F.lit, model.classes)), best).alias("family"), probability.alias("probability"))
     templates = [{"family": c, "text": t} for c, all_ in model.templates.items() for t in all_]
     of_family = _table(spark, templates, "family: string, text: string").groupBy("family").agg(F.collect_list(F.array_distinct(_grams(_words(F.col("text"))))).alias("templates"))
     shares = F.transform("templates", lambda t: F.size(F.array_intersect(t, F.col("grams"))) / F.size(t))
     compared = named.where(F.col("family") != UNKNOWN).join(F.broadcast(of_family), "family").withColumn("template_share", F.array_max(shares))
-    return compared.select("id", "paragraph", "family", "probability", "template_share", (F.col("template_share") >= CONFIRMING).alias("confirmed"))
+    confirmed = compared.withColumn("confirmed", F.col("template_share") >= CONFIRMING)
+    alone = F.max((F.col("lines") == 1) & F.col("confirmed")).over(Window.partitionBy("id", "key", "block", "family"))
+    told = confirmed.withColumn("alone", alone).where((F.col("lines") == 1) | ~F.col("alone"))
+    return told.select("id", "paragraph", "lines", "family", "probability", "template_share", "confirmed")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
