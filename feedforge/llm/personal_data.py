@@ -2,9 +2,9 @@
 
 Fixed patterns find what is written in full. A skip-chain conditional random field adds what
 is written another way: its nodes are the number-like and address-like expressions of a
-document, in a chain, and repeated or similar expressions are linked however far apart they
-are. Loopy message passing over chain and links makes their labels agree, so a phone number
-given in full once is also found where its country code is missing.
+document, in a chain, and repeated or similar expressions are all linked to one shared node,
+however far apart they are. Loopy message passing over chain and links makes their labels agree,
+so a phone number given in full once is also found wherever its country code is missing.
 
 The field is trained by pseudo-likelihood on labelled documents: yours, or those made here.
 """
@@ -23,6 +23,7 @@ from feedforge.llm import common
 
 KINDS = ["email", "ip", "card", "phone"]
 CERTAIN = 0.9  # marginal probability from which an added span counts
+SETTLED = 1e-5  # largest change of a log message that counts as none
 
 _AFTER_AT = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -95,17 +96,15 @@ def _features(text: str, start: int, end: int) -> list[float]:
     ]
 
 
-def _keys(value: str) -> list[str]:
-    """What makes two expressions alike: all their digits, the last seven, or the spelled-out address."""
+def _key(value: str) -> str:
+    """What makes two expressions alike: their last seven digits, or the spelled-out address."""
     if "@" in value or _BRACKETED.search(value):
-        return ["@" + _BRACKETED.sub(lambda m: "@" if m[1].lower() == "at" else ".", value).lower()]
-    digits = _digits(value)
-    return [digits, "-" + digits[-7:]]
+        return "@" + _BRACKETED.sub(lambda m: "@" if m[1].lower() == "at" else ".", value).lower()
+    return _digits(value)[-7:]
 
 
-def _nodes(text: str, known: list[tuple[int, int, int]]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
-    """Expressions ``(start, label, end)`` with label 0 where unknown, and the links between alike
-    ones. Each links to the one before it of the same key, so links grow with the text."""
+def _nodes(text: str, known: list[tuple[int, int, int]]) -> tuple[list[tuple[int, int, int]], list[list[int]]]:
+    """Expressions ``(start, label, end)`` with label 0 where unknown, and the groups of alike ones."""
     others = [m.span() for p, sign in ((_NUMBER, _DIGITS), (_SPELLED, _MARK)) if sign.search(text) for m in p.finditer(text)]
     nodes = [(a, k + 1, b) for a, k, b in known]
     taken = sorted((a, b) for a, _, b in known)
@@ -115,14 +114,10 @@ def _nodes(text: str, known: list[tuple[int, int, int]]) -> tuple[list[tuple[int
         if not any(y > a for _, y in taken[max(0, i - 4) : i]):
             nodes.append((a, 0, b))
     nodes.sort()
-    last: dict[str, int] = {}
-    links = set()
+    alike: dict[str, list[int]] = {}
     for i, (a, _, b) in enumerate(nodes):
-        for key in _keys(text[a:b]):
-            if key in last:
-                links.add((last[key], i))
-            last[key] = i
-    return nodes, sorted(links)
+        alike.setdefault(_key(text[a:b]), []).append(i)
+    return nodes, [group for group in alike.values() if len(group) > 1]
 
 
 class SkipChainField:
@@ -148,38 +143,56 @@ class SkipChainField:
         self.features = weights[:n]
         self.chain, self.skip = ((w + w.T) / 2 for w in (weights[n : n + labels], weights[n + labels :]))
 
-    def marginals(self, x: np.ndarray, known: np.ndarray, chain: np.ndarray, skip: np.ndarray, rounds: int = 12) -> np.ndarray:
-        """Label probabilities by loopy belief propagation; ``known`` labels above 0 are evidence."""
+    def marginals(self, x: np.ndarray, known: np.ndarray, chain: np.ndarray, alike: np.ndarray) -> np.ndarray:
+        """Label probabilities by loopy belief propagation; ``known`` labels above 0 are evidence.
+
+        Each group of ``alike``, rows ``(expression, group)``, has a node of its own, so evidence
+        reaches any number of repeats in two steps. Messages pass until they stop changing."""
         labels = self.features.shape[1]
         own = x @ self.features
         own[known > 0] = np.where(np.eye(labels)[known[known > 0]] > 0, 0.0, -50.0)
-        edges = np.concatenate([chain, skip])
+        groups = int(alike[:, 1].max()) + 1 if len(alike) else 0
+        # Evidence settles the node of its group, however many repeats lack it.
+        sure = alike[known[alike[:, 0]] > 0]
+        given = np.zeros((groups, labels), bool)
+        given[sure[:, 1], known[sure[:, 0]]] = True
+        own = np.concatenate([own, np.where(given.any(1, keepdims=True) & ~given, -1e9, 0.0)])
+        edges = np.concatenate([chain, alike + [0, len(x)]])
         source, target = np.concatenate([edges, edges[:, ::-1]]).T
-        pair = np.concatenate([np.repeat([self.chain], len(chain), 0), np.repeat([self.skip], len(skip), 0)])
+        pair = np.concatenate([np.repeat([self.chain], len(chain), 0), np.repeat([self.skip], len(alike), 0)])
         pair = np.concatenate([pair, pair])
         back = np.roll(np.arange(len(source)), len(edges))
         messages = np.zeros((len(source), labels))
-        for _ in range(rounds + 1):
+        step, change = 0.5, np.inf
+        while change > SETTLED:
             belief = own.copy()
             np.add.at(belief, target, messages)
             fresh = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + pair, axis=1)
-            messages = 0.5 * messages + 0.5 * (fresh - fresh.max(1, keepdims=True))  # damped
+            moved = step * (fresh - fresh.max(1, keepdims=True) - messages)  # damped
+            messages += moved
+            change = np.abs(moved).max(initial=0.0)
+            step *= 0.99  # loops can make messages swing for ever; smaller steps settle them
+        belief = own[: len(x)].copy()
+        inward = target < len(x)
+        np.add.at(belief, target[inward], messages[inward])
         belief = np.exp(belief - belief.max(1, keepdims=True))
         return belief / belief.sum(1, keepdims=True)
 
 
 def _graph(texts: list[str], known: list[list[tuple[int, int, int]]]):
-    """All documents' expressions as one graph: owners, spans, features, known labels, edges."""
-    owners, spans, chain, skip = [], [], [], []
+    """All documents' expressions as one graph: owners, spans, features, known labels, chain edges,
+    and ``(expression, group)`` of alike ones."""
+    owners, spans, chain, alike, count = [], [], [], [], 0
     for i, (text, spans_known) in enumerate(zip(texts, known, strict=True)):
-        nodes, links = _nodes(text, spans_known)
+        nodes, groups = _nodes(text, spans_known)
         first = len(spans)
         spans += nodes
         owners += [i] * len(nodes)
         chain += pairwise(range(first, len(spans)))
-        skip += [(a + first, b + first) for a, b in links]
+        alike += [(a + first, count + g) for g, group in enumerate(groups) for a in group]
+        count += len(groups)
     x = np.array([_features(texts[i], a, b) for i, (a, _, b) in zip(owners, spans, strict=True)], float)
-    return owners, spans, x, np.array([k for _, k, _ in spans], int), np.array(chain, int).reshape(-1, 2), np.array(skip, int).reshape(-1, 2)
+    return owners, spans, x, np.array([k for _, k, _ in spans], int), np.array(chain, int).reshape(-1, 2), np.array(alike, int).reshape(-1, 2)
 
 
 def example_documents(count: int = 1200, seed: int = 3) -> list[tuple[str, list[tuple[int, int, int]]]]:
@@ -233,17 +246,18 @@ def example_documents(count: int = 1200, seed: int = 3) -> list[tuple[str, list[
 def train(documents: list[tuple[str, list[tuple[int, int, int]]]] | None = None) -> SkipChainField:
     """The field fitted on labelled texts, a list of bounded size."""
     texts, spans = zip(*(documents or example_documents()), strict=True)
-    _, _, x, y, chain, skip = _graph(list(texts), list(spans))
-    return SkipChainField(x, y, chain, skip)
+    _, _, x, y, chain, alike = _graph(list(texts), list(spans))
+    same = alike[1:, 1] == alike[:-1, 1]  # learned from neighbours in a group
+    return SkipChainField(x, y, chain, np.stack([alike[:-1, 0][same], alike[1:, 0][same]], axis=1))
 
 
 def find(texts: list[str], field: SkipChainField) -> list[tuple[list, list]]:
     """Per text, the spans of the fixed patterns, and all spans with those that the field adds."""
     base = [base_spans(t) for t in texts]
-    owners, spans, x, known, chain, skip = _graph(texts, base)
+    owners, spans, x, known, chain, alike = _graph(texts, base)
     every = [list(b) for b in base]
     if len(spans):
-        belief = field.marginals(x, known, chain, skip)
+        belief = field.marginals(x, known, chain, alike)
         label = belief.argmax(1)
         for i in np.flatnonzero((known == 0) & (label > 0) & (belief.max(1) >= CERTAIN)):
             every[owners[i]].append((spans[i][0], int(label[i]) - 1, spans[i][2]))
