@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Distinct sampled encodings of each document."""
-    return lattice_sampling.encode(docs, lattice_sampling.model_bytes()).withColumnRenamed("id", "doc_id")
+    """Distinct sampled encodings of each document, with the text that each decodes to."""
+    return lattice_sampling.encode_and_decode(docs, lattice_sampling.model_bytes()).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

@@ -370,6 +370,11 @@ def decode(encoded: DataFrame, model: bytes, pieces_col: str = "pieces", name: s
     return common.map_batches(encoded, work, schema)
 
 
+def encode_and_decode(docs: DataFrame, model: bytes, **options) -> DataFrame:
+    """The rows of ``encode`` with the decoded ``text`` of each segmentation."""
+    return decode(encode(docs, model, **options), model)
+
+
 def sampled_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two distinct sampled encodings of every document."""
-    return encode(common.read(spark, data_dir, "documents"), model_bytes()).withColumnRenamed("id", "doc_id")
+    """Two distinct sampled encodings of every document, and the text that each decodes to."""
+    return encode_and_decode(common.read(spark, data_dir, "documents"), model_bytes()).withColumnRenamed("id", "doc_id")
