@@ -6,8 +6,9 @@ with one load time. The same SQL text backs the DataFrame functions below and th
 views that :func:`feedforge.sources.publish.publish_model` creates, so a view and a
 rebuilt table cannot drift apart.
 
-Placeholders: ``{raw}`` is the raw table (a name or a temporary view of a DataFrame) and
-``{loaded_at}`` the SQL of the load stamp.
+Placeholders: ``{docs}`` is a relation with the parsed payloads as ``doc`` (bars: and ``_ticker``),
+and ``{loaded_at}`` the SQL of the load stamp. Models built together share payloads that are
+parsed once and stored.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from feedforge.session import as_of_sql, configure
+from feedforge.session import as_of_sql, configure, run_folder
 
 # Record type of one hourly bar in a bar download. Keys match case-sensitively; the cast
 # from variant accepts numeric strings ("12.5") and drops a time's offset.
@@ -44,7 +45,7 @@ FROM (
     SELECT uid, _ticker, inline(CAST(doc AS {BAR_RECORD_TYPE}))
     FROM (
         SELECT md5(concat_ws('-', coalesce(to_json(doc), ''), coalesce(_ticker, ''))) AS uid, _ticker, doc
-        FROM (SELECT parse_json(value) AS doc, _ticker FROM {{raw}} WHERE value IS NOT NULL)
+        FROM {{docs}}
     )
 )
 WHERE NOT (Open IS NULL AND High IS NULL AND Low IS NULL AND Close IS NULL
@@ -56,7 +57,7 @@ SELECT md5(coalesce(to_json(doc), '')) AS uid,
        to_json(variant_get(doc, '$.feed', 'variant')) AS feed,
        to_json(variant_get(doc, '$.entries', 'variant')) AS entries,
        {loaded_at} AS _loaded_at
-FROM (SELECT parse_json(value) AS doc FROM {raw} WHERE value IS NOT NULL)
+FROM {docs}
 """
 
 NEWS_FEEDS_SQL = """
@@ -77,7 +78,7 @@ SELECT md5(coalesce(to_json(doc), '')) AS uid,
        variant_get(doc, '$.feed.subtitle', 'string') AS subtitle,
        to_json(variant_get(doc, '$.feed.subtitle_detail', 'variant')) AS subtitle_detail,
        {loaded_at} AS _loaded_at
-FROM (SELECT parse_json(value) AS doc FROM {raw} WHERE value IS NOT NULL)
+FROM {docs}
 """
 
 NEWS_ENTRIES_SQL = """
@@ -99,7 +100,7 @@ FROM (
     SELECT uid, explode(CAST(variant_get(doc, '$.entries', 'variant') AS ARRAY<VARIANT>)) AS entry
     FROM (
         SELECT md5(coalesce(to_json(doc), '')) AS uid, doc
-        FROM (SELECT parse_json(value) AS doc FROM {raw} WHERE value IS NOT NULL)
+        FROM {docs}
     )
 )
 """
@@ -117,7 +118,7 @@ SELECT md5(coalesce(to_json(doc), '')) AS uid,
        CAST(variant_get(doc, '$.total_pages', 'string') AS INT) AS total_pages,
        to_json(variant_get(doc, '$.links', 'variant')) AS links,
        {loaded_at} AS _loaded_at
-FROM (SELECT parse_json(value) AS doc FROM {raw} WHERE value IS NOT NULL)
+FROM {docs}
 """
 
 PAYMENT_DETAILS_SQL = """
@@ -128,7 +129,7 @@ FROM (
     SELECT uid, explode(CAST(variant_get(doc, '$.transaction_details', 'variant') AS ARRAY<VARIANT>)) AS detail
     FROM (
         SELECT md5(coalesce(to_json(doc), '')) AS uid, doc
-        FROM (SELECT parse_json(value) AS doc FROM {raw} WHERE value IS NOT NULL)
+        FROM {docs}
     )
 )
 """
@@ -157,7 +158,7 @@ FROM (
         SELECT uid, explode(CAST(variant_get(doc, '$.transaction_details', 'variant') AS ARRAY<VARIANT>)) AS detail
         FROM (
             SELECT md5(coalesce(to_json(doc), '')) AS uid, doc
-            FROM (SELECT parse_json(value) AS doc FROM {raw} WHERE value IS NOT NULL)
+            FROM {docs}
         )
     )
 )
@@ -185,9 +186,14 @@ MODEL_SOURCE = {
 }
 
 
+def _docs_sql(source: str, raw: str) -> str:
+    ticker = ", _ticker" if source == "bar_raw" else ""
+    return f"SELECT parse_json(value) AS doc{ticker} FROM {raw} WHERE value IS NOT NULL"
+
+
 def model_sql(model: str, raw: str, as_of=None) -> str:
     """SQL text of a staged model over the raw table named ``raw``."""
-    return MODEL_SQL[model].format(raw=raw, loaded_at=as_of_sql(as_of))
+    return MODEL_SQL[model].format(docs=f"({_docs_sql(MODEL_SOURCE[model], raw)})", loaded_at=as_of_sql(as_of))
 
 
 def stage(model: str, raw: DataFrame, as_of=None) -> DataFrame:
@@ -198,6 +204,28 @@ def stage(model: str, raw: DataFrame, as_of=None) -> DataFrame:
     return spark.sql(model_sql(model, view, as_of))
 
 
+def stage_all(raws: dict[str, DataFrame], as_of=None, models=None) -> dict[str, DataFrame]:
+    """Build ``models`` (default: all) of the raw tables ``raws``, by model name.
+
+    The payloads of a raw table with several models are parsed once and stored in the shared
+    folder. A malformed payload fails here or in the first read of its model.
+    """
+    staged = {}
+    for source, raw in raws.items():
+        wanted = [m for m, s in MODEL_SOURCE.items() if s == source and (models is None or m in models)]
+        if len(wanted) < 2:
+            staged |= {m: stage(m, raw, as_of) for m in wanted}
+            continue
+        spark = configure(raw.sparkSession)
+        view = f"{source}_{uuid.uuid4().hex}"
+        raw.createOrReplaceTempView(view)
+        folder = run_folder(spark, "parsed_payloads")
+        spark.sql(_docs_sql(source, view)).write.parquet(folder)
+        spark.read.parquet(folder).createOrReplaceTempView(f"{view}_parsed")
+        staged |= {m: spark.sql(MODEL_SQL[m].format(docs=f"{view}_parsed", loaded_at=as_of_sql(as_of))) for m in wanted}
+    return staged
+
+
 def price_bars(raw: DataFrame, as_of=None) -> DataFrame:
     """Typed hourly bars: one row per distinct non-empty record of each bar download.
 

@@ -59,6 +59,11 @@ def as_of_sql(as_of=None) -> str:
     return f"CAST('{as_of_literal(as_of)}' AS TIMESTAMP)"
 
 
+def load_stamp(as_of) -> Column:
+    """``as_of`` as load-time text, 'YYYY-MM-DD HH:MM:SS.ffffff'."""
+    return F.date_format(F.lit(as_of_literal(as_of)).cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job state: checkpoints, published tables and history versions.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.operators.latest import latest_per_key
-from feedforge.session import as_of_literal, configure
+from feedforge.session import configure, load_stamp
 
 DATE_IN_NAME = r"(\d{4}-\d{2}-\d{2})\.json$"
 
@@ -57,7 +57,7 @@ def parse_check(content: str, feed: Column) -> Column:
     complete = F.coalesce((F.size(framed) == 2) & (F.try_variant_get(F.get(framed, F.lit(1)), "$", "string") == "#end#"), F.lit(False))
     is_array = F.try_variant_get(parsed, "$", "array<variant>").isNotNull()
     is_object = F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull()
-    shape_ok = F.when(feed == "bars", is_array).when(feed == "news", is_object).otherwise(F.lit(True))
+    shape_ok = F.when(feed == "bars", is_array).when(feed.isin("news", "payments"), is_object).otherwise(F.lit(True))
     return (
         F.when(text.isNull() | is_blank(content), "empty")
         .when(parsed.isNull() | ~complete, "invalid_json")
@@ -105,11 +105,10 @@ def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_envelope(files: DataFrame, as_of, with_ticker: bool = True) -> DataFrame:
     """Wrap payload files into raw rows: value, (_ticker,) and the load time as text."""
-    stamp = F.date_format(F.lit(as_of_literal(as_of)).cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
     cols = [F.col("content").alias("value")]
     if with_ticker:
         cols.append(path_entity().alias("_ticker"))
-    cols.append(stamp.alias("_loaded_at"))
+    cols.append(load_stamp(as_of).alias("_loaded_at"))
     return files.select(*cols)
 
 

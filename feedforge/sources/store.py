@@ -53,6 +53,24 @@ def write_version(
     return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
 
 
+class Release:
+    """Tables that change together: each is written first, and readers see them after :meth:`publish`."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[str, str] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a new version of table ``name`` and return its rows; its readers keep the old one."""
+        self.paths[name] = new_version_path(table_base(self.spark, name))
+        df.write.parquet(self.paths[name])
+        return self.spark.read.schema(df.schema).parquet(self.paths[name])
+
+    def publish(self) -> None:
+        for name, path in self.paths.items():
+            repoint(self.spark, name, path)
+
+
 def read_current(spark: SparkSession, name: str) -> DataFrame | None:
     """The current version of table ``name``, or None if it was never written."""
     if spark.catalog.tableExists(name):
@@ -72,9 +90,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file; it is there at once or not at all."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p.getParent())
+    fs.create(p, False).close()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
+    return [s.getPath().getName() for s in fs.listStatus(p) if not s.getPath().getName().startswith(".")]

@@ -19,6 +19,8 @@ SCHEMAS = {
         "ticker STRING, company STRING, news_query STRING, exchange STRING, currency STRING, "
         "calendar STRING, listed_on DATE, delisted_on DATE"
     ),
+    "payment_accounts": "account STRING, merchant STRING, currency STRING",
+    "vendor_replies": "reply_id BIGINT, feed STRING, entity STRING, ds DATE, next_ds DATE, page INT, body STRING",
     "quality_rules": (
         "rule_id BIGINT, relation STRING, column_name STRING, rule STRING, warn_after_hours INT"
     ),
