@@ -68,7 +68,8 @@ def drop_repeated_lines(
 
     d, k = dropped.alias("d"), keyed.alias("k")
     same = F.col("k.id").eqNullSafe(F.col("d.id")) & (F.col("k.t1") == F.col("d.t1")) & (F.col("k.t2") == F.col("d.t2"))
-    joined = k.join(d, same, "left").select("k.row", "k.text", F.split("k.text", "\n", -1).alias("lines"), "d.dropped")
+    whole = F.coalesce(F.col("k.row")[text_col], F.lit(""))  # the text travels once, in its row
+    joined = k.join(d, same, "left").select("k.row", whole.alias("text"), F.split(whole, "\n", -1).alias("lines"), "d.dropped")
     before = F.concat(F.array(F.lit(-1)), F.col("dropped"))
     after = F.concat(F.col("dropped"), F.array(F.size("lines")))
     stretches = F.transform(F.arrays_zip(before.alias("a"), after.alias("b")), lambda s: F.slice("lines", s["a"] + 2, s["b"] - s["a"] - 1))
