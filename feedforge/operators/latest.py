@@ -1,4 +1,4 @@
-"""Upserts that keep one current row per key.
+"""Choice of one current row per key.
 
 The winner of a key is the row with the largest ordering tuple. The choice is a
 ``max(struct(order..., payload...))`` aggregation, which Spark combines partially on the
@@ -39,9 +39,3 @@ def latest_per_key(
         cols.append(count_as)
     return out.select(*cols)
 
-
-def upsert(current: DataFrame | None, updates: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """Merge ``updates`` into ``current``: per key the row with the largest ``order`` wins,
-    so adding a row that orders below the current one never changes it."""
-    merged = updates if current is None else current.unionByName(updates)
-    return latest_per_key(merged, keys, order)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedforge.functions.json import parse_payload, surrogate_key
 from feedforge.functions.time import loaded_timestamp, micros_between
+from feedforge.operators.flatten import BAR_KEYS as BAR_KEYS_IN_JSON
 from feedforge.operators.flatten import (
     BAR_VALUE_COLUMNS,
     PRICE_VOLUME_COLUMNS,
@@ -20,7 +21,7 @@ from feedforge.operators.flatten import (
     bar_record_text,
     bar_records,
 )
-from feedforge.operators.latest import latest_per_key, upsert
+from feedforge.operators.latest import latest_per_key
 from feedforge.plans import staging
 from feedforge.session import DEFAULT_AS_OF, as_of_literal, configure
 from feedforge.sources import store
@@ -42,73 +43,63 @@ def price_bars(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataF
     return staging.price_bars(_bars_raw(spark, data_dir), as_of)
 
 
-def _candidates(raw: DataFrame) -> DataFrame:
-    rows = raw.where(
-        F.col("value").isNotNull()
-        & F.col("_ticker").isNotNull()
-        & loaded_timestamp("_loaded_at").isNotNull()
-    )
-    rows = rows.withColumn("loaded_ts", loaded_timestamp("_loaded_at"))
-    same_load = Window.partitionBy("_ticker", "loaded_ts").orderBy("value")
-    ranked = rows.withColumn("text_rank", F.dense_rank().over(same_load))
-    parsed = ranked.select(
-        "_ticker",
-        "loaded_ts",
-        "text_rank",
+BAR_KEYS = ["_ticker", "datetime"]
+
+# A current bar, with the download that it comes from and its place there.
+BAR_STATE_COLUMNS = [*BAR_KEYS, *BAR_VALUE_COLUMNS, "loaded_ts", "text_hash", "pos"]
+
+
+def raw_downloads(raw: DataFrame) -> DataFrame:
+    """``(value, _ticker, loaded_ts)`` of the raw rows that have all three."""
+    return raw.select("value", "_ticker", loaded_timestamp("_loaded_at").alias("loaded_ts")).dropna()
+
+
+def downloaded_bars(downloads: DataFrame, *texts: str) -> DataFrame:
+    """The dated, non-empty bars of ``downloads``, with the columns ``texts`` of their download."""
+    parsed = downloads.select(
+        "_ticker", "loaded_ts", F.xxhash64("value").alias("text_hash"), *texts,
         F.posexplode(parse_payload("value").cast(staging.BAR_RECORD_TYPE)).alias("pos", "r"),
     )
-    typed = parsed.select(
-        "_ticker",
-        "loaded_ts",
-        "text_rank",
-        "pos",
-        F.col("r.Datetime").alias("datetime"),
-        *[F.col("r")[k].alias(v) for k, v in zip(
-            ["Open", "High", "Low", "Close", "Adj Close", "Volume", "Dividends", "Stock Splits"],
-            BAR_VALUE_COLUMNS,
-        )],
-    )
+    typed = parsed.select("_ticker", *[F.col("r")[k].alias(v) for k, v in BAR_KEYS_IN_JSON.items()], "loaded_ts", "text_hash", "pos", *texts)
     return typed.where(F.col("datetime").isNotNull() & ~all_null(PRICE_VOLUME_COLUMNS))
 
 
+def latest_bars(downloads: DataFrame, bars: DataFrame | None = None) -> DataFrame:
+    """One row per ticker and bar time: the latest load's bar, ties by larger payload text, then by the
+    record that appears last in it.
+
+    The choice is among ``bars``, by default all of ``downloads``. Bars travel with a hash of their payload.
+    The texts themselves are compared only where two payloads of one load time have a bar in
+    common, and only those are read again.
+    """
+    candidates = downloaded_bars(downloads) if bars is None else bars
+    others = [c for c in BAR_STATE_COLUMNS if c not in BAR_KEYS]
+    newest = F.max(F.struct("loaded_ts", "text_hash", "pos", *BAR_VALUE_COLUMNS))
+    # The smallest hash among the bars of the latest load tells whether it has several payloads.
+    least = F.min(F.struct((-F.unix_micros(F.col("loaded_ts").cast("timestamp"))).alias("age"), "text_hash"))
+    best = candidates.groupBy(*BAR_KEYS).agg(newest.alias("w"), least["text_hash"].alias("least"))
+    best = best.select(*BAR_KEYS, *[F.col("w")[c].alias(c) for c in others], (F.col("w.text_hash") != F.col("least")).alias("tied")).checkpoint()
+    tied = best.where("tied").select(*BAR_KEYS, "loaded_ts")
+    if tied.isEmpty():
+        return best.drop("tied")
+    loads = tied.select("_ticker", "loaded_ts").distinct()
+    texts = downloaded_bars(downloads.join(loads, ["_ticker", "loaded_ts"], "left_semi"), "value")
+    decided = latest_per_key(texts.join(tied, [*BAR_KEYS, "loaded_ts"], "left_semi"), BAR_KEYS, ["loaded_ts", "value", "pos"])
+    return best.where("not tied").drop("tied").unionByName(decided.select(*BAR_STATE_COLUMNS))
+
+
 def current_bars_frame(raw: DataFrame) -> DataFrame:
-    """One current row per ticker and bar time: the latest load's version wins, ties go to
-    the larger payload text, then to the record that appears last in the payload."""
-    cands = _candidates(raw)
-    win = latest_per_key(
-        cands.select(
-            "_ticker", "datetime", *BAR_VALUE_COLUMNS, "loaded_ts", "text_rank", "pos"
-        ),
-        ["_ticker", "datetime"],
-        ["loaded_ts", "text_rank", "pos"],
-    )
-    return win.select("_ticker", "datetime", *BAR_VALUE_COLUMNS, F.col("loaded_ts").alias("loaded_at"))
-
-
-def current_bars(
-    spark: SparkSession,
-    data_dir: str,
-    table: str = "current_bars",
-    base: str | None = None,
-    merge: bool = False,
-) -> DataFrame:
-    """Publish the current-bars table keyed by ticker and hour from the raw bar table.
-
-    By default the table is rebuilt from all raw rows. With ``merge=True`` the raw rows are
-    merged into the existing table instead: existing rows take part with their load time,
-    so re-running on the same rows changes nothing and an older load never replaces a
-    newer one. Either way the result is written as a new version and readers repointed.
+    """One current row per ticker and bar time (see :func:`latest_bars`)."""
+    return latest_bars(raw_downloads(raw)).select(*BAR_KEYS, *BAR_VALUE_COLUMNS, F.col("loaded_ts").alias("loaded_at"))
+
+
+def current_bars(spark: SparkSession, data_dir: str, table: str = "current_bars", base: str | None = None) -> DataFrame:
+    """Build the current-bars table keyed by ticker and hour from all rows of the raw bar table.
+
+    The result is a new version of the table. To merge new downloads into a stored table instead,
+    see :func:`feedforge.plans.merges.merge_bars`.
     """
-    updates = current_bars_frame(_bars_raw(spark, data_dir))
-    existing = store.read_current(spark, table) if merge else None
-    if existing is not None:
-        order = ["loaded_at", "__rank", "__pos"]
-        tagged = updates.withColumn("__rank", F.lit(1)).withColumn("__pos", F.lit(0))
-        old = existing.select(*updates.columns).withColumn("__rank", F.lit(0)).withColumn("__pos", F.lit(0))
-        merged = upsert(old, tagged, ["_ticker", "datetime"], order).select(*updates.columns)
-    else:
-        merged = updates
-    return store.write_version(merged, table, base)
+    return store.write_version(current_bars_frame(_bars_raw(spark, data_dir)), table, base)
 
 
 # ---------------------------------------------------------------- daily analytics

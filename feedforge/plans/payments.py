@@ -198,27 +198,31 @@ def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+STATUS_COLUMNS = ["transaction_status", "transaction_updated_date", "amount", "currency"]
+STATUS_ORDER = ["updated_text", "transaction_status", "amount_text"]
+
+
+def status_observations(raw: DataFrame) -> DataFrame:
+    """What each load said of each transaction's status: one row per transaction and load time."""
+    v = transaction_versions(raw).where(F.col("transaction_id").isNotNull() & F.col("loaded_ts").isNotNull())
+    seen = v.select(
+        "transaction_id",
+        "loaded_ts",
+        "updated_text",
+        F.col("status").alias("transaction_status"),
+        "amount_text",
+        F.substring("updated_text", 1, 10).try_cast("date").alias("transaction_updated_date"),
+        "amount",
+        "currency",
+    )
+    return latest_per_key(seen, ["transaction_id", "loaded_ts"], STATUS_ORDER)
+
+
 def transaction_status_history_frame(raw: DataFrame) -> DataFrame:
     """Type-2 history of each transaction's status, updated date, amount and currency,
     replayed over load times in ascending order."""
-    v = transaction_versions(raw).where(F.col("transaction_id").isNotNull() & F.col("loaded_ts").isNotNull())
-    obs = latest_per_key(
-        v.select(
-            "transaction_id",
-            "loaded_ts",
-            "updated_text",
-            F.col("status").alias("transaction_status"),
-            "amount_text",
-            F.substring("updated_text", 1, 10).try_cast("date").alias("transaction_updated_date"),
-            "amount",
-            "currency",
-        ),
-        ["transaction_id", "loaded_ts"],
-        ["updated_text", "transaction_status", "amount_text"],
-    )
-    tracked = ["transaction_status", "transaction_updated_date", "amount", "currency"]
-    versions = replay_versions(obs, ["transaction_id"], "loaded_ts", tracked)
-    return versions.select("transaction_id", *tracked, "valid_from", "valid_to")
+    versions = replay_versions(status_observations(raw), ["transaction_id"], "loaded_ts", STATUS_COLUMNS)
+    return versions.select("transaction_id", *STATUS_COLUMNS, "valid_from", "valid_to")
 
 
 def transaction_status_history(spark: SparkSession, data_dir: str, table: str = "transaction_status_history", base: str | None = None) -> DataFrame:

@@ -90,11 +90,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def create_file(spark: SparkSession, path: str) -> None:
-    """Create an empty file; it is there at once or not at all."""
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file; it is there whole or not at all. An existing one is an error."""
     fs, p = _fs(spark, path)
-    fs.mkdirs(p.getParent())
-    fs.create(p, False).close()
+    hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
+    out.write(text.encode())
+    out.close()
+    if fs.exists(p) or not fs.rename(hidden, p):
+        raise FileExistsError(path)
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
