@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedforge.operators.components import components
+
 
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, k: int = 3) -> DataFrame:
     """``(id, shingles)``: the distinct k-word shingles of each text (tags stripped,
@@ -51,19 +53,53 @@ def minhash_signatures(sets: DataFrame, n: int) -> DataFrame:
     return mins.select("rep", F.array(*[F.col(f"m{i}") for i in range(n)]).alias("mh"))
 
 
+def band_buckets(sets: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``(rep, band, bucket)``: the bucket of each set in each band."""
+    values = F.array(*[F.xxhash64(F.slice("mh", b * rows + 1, rows)) for b in range(bands)])
+    return minhash_signatures(sets, bands * rows).select("rep", F.posexplode(values).alias("band", "bucket"))
+
+
+def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``(ra, rb)`` of ``sets`` whose exact Jaccard index reaches the threshold, with it."""
+    a = sets.select(F.col("rep").alias("ra"), F.col("shingles").alias("sa"))
+    b = sets.select(F.col("rep").alias("rb"), F.col("shingles").alias("sb"))
+    similarity = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
+    return pairs.join(a, "ra").join(b, "rb").select("ra", "rb", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+
+
+def similar_groups(sets: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
+    """``(id, group)``: sets that chains of similar pairs connect share a group.
+
+    In each bucket all sets are first compared with one of them, which groups a popular text's
+    copies in one pass. Only sets of a bucket that are then in different groups are compared
+    pairwise, so no link between groups is missed and a large group is never paired with itself.
+    """
+    keyed = sets.withColumn("set_key", F.xxhash64(F.array_join("shingles", "\u0001"))).checkpoint()
+    reps = keyed.groupBy("set_key", "shingles").agg(F.min("id").alias("rep")).checkpoint()
+    buckets = band_buckets(reps, bands, rows).checkpoint()
+    hubs = buckets.groupBy("band", "bucket").agg(F.min("rep").alias("ra"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    spokes = buckets.join(hubs, ["band", "bucket"]).select("ra", F.col("rep").alias("rb")).where("ra != rb").distinct()
+    links = verified(spokes, reps, threshold).select(F.col("ra").alias("a"), F.col("rb").alias("b")).checkpoint()
+    near = components(links)
+
+    rooted = buckets.join(near.withColumnRenamed("node", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
+    open_buckets = rooted.groupBy("band", "bucket").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed")
+    mixed = rooted.join(open_buckets, ["band", "bucket"], "left_semi")
+    x, y = mixed.alias("x"), mixed.alias("y")
+    across = x.join(y, ["band", "bucket"]).where(F.col("x.root") < F.col("y.root"))
+    rest = verified(across.select(F.col("x.rep").alias("ra"), F.col("y.rep").alias("rb")).distinct(), reps, threshold)
+    groups = components(links.unionByName(rest.select(F.col("ra").alias("a"), F.col("rb").alias("b"))))
+    members = keyed.join(reps, ["set_key", "shingles"]).select("id", "rep")
+    return members.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select("id", F.coalesce("root", "rep").alias("group"))
+
+
 def similar_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs ``(id_a, id_b, similarity)`` with id_a < id_b and exact Jaccard >= threshold."""
     # Persisted: the sets feed the signatures, the exact check and the expansion to ids.
     keyed = sets.withColumn("set_key", F.xxhash64(F.array_join("shingles", "\u0001"))).persist()
     # One representative per identical shingle set.
     reps = keyed.groupBy("set_key", "shingles").agg(F.min("id").alias("rep")).persist()
-    mh = minhash_signatures(reps, bands * rows)
-    buckets = mh.select(
-        "rep",
-        F.posexplode(
-            F.array(*[F.xxhash64(F.slice("mh", b * rows + 1, rows)) for b in range(bands)])
-        ).alias("band", "bucket"),
-    )
+    buckets = band_buckets(reps, bands, rows)
     a, b = buckets.alias("a"), buckets.alias("b")
     cand = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))
@@ -71,13 +107,7 @@ def similar_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = 20, rows
         .select(F.col("a.rep").alias("ra"), F.col("b.rep").alias("rb"))
         .distinct()
     )
-    sa = reps.select(F.col("rep").alias("ra"), F.col("shingles").alias("sa"))
-    sb = reps.select(F.col("rep").alias("rb"), F.col("shingles").alias("sb"))
-    scored = cand.join(sa, "ra").join(sb, "rb").select(
-        "ra",
-        "rb",
-        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"),
-    ).where(F.col("similarity") >= threshold)
+    scored = verified(cand, reps, threshold)
     # Expand representatives back to all ids carrying the same set.
     members = keyed.join(reps.select("set_key", "shingles", "rep"), ["set_key", "shingles"]).select("rep", "id")
     ma = members.select(F.col("rep").alias("ra"), F.col("id").alias("ia"))

@@ -64,27 +64,29 @@ def downloaded_bars(downloads: DataFrame, *texts: str) -> DataFrame:
     return typed.where(F.col("datetime").isNotNull() & ~all_null(PRICE_VOLUME_COLUMNS))
 
 
-def latest_bars(downloads: DataFrame, bars: DataFrame | None = None) -> DataFrame:
+def latest_bars(downloads: DataFrame, bars: DataFrame | None = None, per_load: bool = False) -> DataFrame:
     """One row per ticker and bar time: the latest load's bar, ties by larger payload text, then by the
     record that appears last in it.
 
     The choice is among ``bars``, by default all of ``downloads``. Bars travel with a hash of their payload.
     The texts themselves are compared only where two payloads of one load time have a bar in
-    common, and only those are read again.
+    common, and only those are read again. With ``per_load`` each load time keeps a row of its own.
     """
+    keys = [*BAR_KEYS, "loaded_ts"] if per_load else BAR_KEYS
     candidates = downloaded_bars(downloads) if bars is None else bars
-    others = [c for c in BAR_STATE_COLUMNS if c not in BAR_KEYS]
+    others = [c for c in BAR_STATE_COLUMNS if c not in keys]
     newest = F.max(F.struct("loaded_ts", "text_hash", "pos", *BAR_VALUE_COLUMNS))
     # The smallest hash among the bars of the latest load tells whether it has several payloads.
     least = F.min(F.struct((-F.unix_micros(F.col("loaded_ts").cast("timestamp"))).alias("age"), "text_hash"))
-    best = candidates.groupBy(*BAR_KEYS).agg(newest.alias("w"), least["text_hash"].alias("least"))
-    best = best.select(*BAR_KEYS, *[F.col("w")[c].alias(c) for c in others], (F.col("w.text_hash") != F.col("least")).alias("tied")).checkpoint()
+    best = candidates.groupBy(*keys).agg(newest.alias("w"), least["text_hash"].alias("least"))
+    best = best.select(*keys, *[F.col("w")[c].alias(c) for c in others], (F.col("w.text_hash") != F.col("least")).alias("tied")).checkpoint()
+    best = best.select(*BAR_STATE_COLUMNS, "tied")
     tied = best.where("tied").select(*BAR_KEYS, "loaded_ts")
     if tied.isEmpty():
         return best.drop("tied")
     loads = tied.select("_ticker", "loaded_ts").distinct()
     texts = downloaded_bars(downloads.join(loads, ["_ticker", "loaded_ts"], "left_semi"), "value")
-    decided = latest_per_key(texts.join(tied, [*BAR_KEYS, "loaded_ts"], "left_semi"), BAR_KEYS, ["loaded_ts", "value", "pos"])
+    decided = latest_per_key(texts.join(tied, [*BAR_KEYS, "loaded_ts"], "left_semi"), keys, ["value", "pos"] if per_load else ["loaded_ts", "value", "pos"])
     return best.where("not tied").drop("tied").unionByName(decided.select(*BAR_STATE_COLUMNS))
 
 

@@ -7,13 +7,13 @@ and the response's load time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedforge.functions.json import json_field, json_subtree, json_text, parse_payload, payload_uid
 from feedforge.functions.text import normalize_title
 from feedforge.functions.time import loaded_timestamp, micros_between, rfc822_timestamp
-from feedforge.operators.similarity import shingle_sets, similar_pairs
+from feedforge.operators.similarity import shingle_sets, similar_groups, similar_pairs
 from feedforge.plans import staging
 from feedforge.plans.bars import current_bars_frame
 from feedforge.session import DEFAULT_AS_OF, configure
@@ -159,6 +159,19 @@ def news_near_duplicate_summaries(spark: SparkSession, data_dir: str, threshold:
     return pairs.select(F.col("id_a").alias("link_a"), F.col("id_b").alias("link_b"), "similarity")
 
 
+def news_story_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Each article with its story: all articles that chains of nearly equal summaries connect.
+
+    ``story_id`` is the story's smallest link and ``articles`` their number. Articles without a summary
+    of at least three words are stories of their own.
+    """
+    arts = article_frame(_news_raw(spark, data_dir), "summary").select("link", "summary").checkpoint()
+    grouped = similar_groups(shingle_sets(arts, "link", "summary", k=3), threshold)
+    stories = arts.select("link").join(grouped.withColumnRenamed("id", "link"), "link", "left").withColumn("group", F.coalesce("group", "link"))
+    sizes = stories.groupBy("group").agg(F.min("link").alias("story_id"), F.count(F.lit(1)).alias("articles"))
+    return stories.join(sizes, "group").select("link", "story_id", "articles")
+
+
 def approx_distinct_articles_daily(spark: SparkSession, data_dir: str, log2_entries: int = 14) -> DataFrame:
     """Approximate distinct links per UTC publication day.
 
@@ -187,17 +200,19 @@ def news_load_latency(spark: SparkSession, data_dir: str, late_hours: float = 48
     )
 
 
+def trimmed_name(column: str) -> Column:
+    """A company name for comparison: without surrounding white space, in lower case."""
+    return F.lower(F.trim(column, F.lit(" \t\r\n")))
+
+
 def ticker_articles(raw: DataFrame, tickers: DataFrame) -> DataFrame:
     """``(link, ticker, published_at)``: dated articles of each ticker's searched company. Names are
     compared without case and surrounding white space; an article can belong to several tickers."""
 
-    def name(column: str):
-        return F.lower(F.trim(column, F.lit(" \t\r\n"))).alias("match")
-
     occ = occurrences_frame(raw).where(F.col("link").isNotNull() & F.col("company").isNotNull())
     arts = article_frame(raw).where(F.col("published_at").isNotNull()).select("link", "published_at")
-    companies = occ.select("link", name("company")).distinct()
-    searched = tickers.where(F.col("news_query").isNotNull()).select("ticker", name("news_query"))
+    companies = occ.select("link", trimmed_name("company").alias("match")).distinct()
+    searched = tickers.where(F.col("news_query").isNotNull()).select("ticker", trimmed_name("news_query").alias("match"))
     return arts.join(companies, "link").join(searched, "match").select("link", "ticker", "published_at").distinct()
 
 

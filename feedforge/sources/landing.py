@@ -47,20 +47,28 @@ def is_blank(content="content") -> Column:
     return F.trim(F.col(content), F.lit(" \t\r\n")) == ""
 
 
+def single_json(content: str) -> Column:
+    """The text as a variant if it is one complete JSON value, else NULL.
+
+    The parser ignores what follows a complete value, so the text is parsed as an element before an
+    end mark, which must leave an array of exactly two.
+    """
+    framed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(content), F.lit(',"#end#"]'))), "$", "array<variant>")
+    complete = (F.size(framed) == 2) & (F.try_variant_get(F.get(framed, F.lit(1)), "$", "string") == "#end#")
+    return F.when(complete, F.get(framed, F.lit(0)))
+
+
 def parse_check(content: str, feed: Column) -> Column:
     """Validation reason of a landing payload: 'empty', 'invalid_json', 'wrong_shape' or
-    NULL when valid. A document must be one complete JSON value: as an element before an end
-    mark it must leave an array of exactly two."""
+    NULL when valid."""
     text = F.col(content)
-    parsed = F.try_parse_json(text)
-    framed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end#"]'))), "$", "array<variant>")
-    complete = F.coalesce((F.size(framed) == 2) & (F.try_variant_get(F.get(framed, F.lit(1)), "$", "string") == "#end#"), F.lit(False))
+    parsed = single_json(content)
     is_array = F.try_variant_get(parsed, "$", "array<variant>").isNotNull()
     is_object = F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull()
     shape_ok = F.when(feed == "bars", is_array).when(feed.isin("news", "payments"), is_object).otherwise(F.lit(True))
     return (
         F.when(text.isNull() | is_blank(content), "empty")
-        .when(parsed.isNull() | ~complete, "invalid_json")
+        .when(parsed.isNull(), "invalid_json")
         .when(~shape_ok, "wrong_shape")
     )
 
