@@ -8,7 +8,8 @@ and completes it by ancestral sampling. Backward sums make these scores exact, s
 opening ends in a complete segmentation. Random numbers depend on the row's key alone.
 
 A piece never crosses from a non-space to a space, so the lattice falls into words, and each
-distinct word of a batch is built once.
+distinct word of a batch is built once. Long runs without a space, as in Japanese text or encoded
+data, are also cut wherever no piece crosses from one character to the next.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ from feedforge.llm import common
 MODEL_FILE = "piece_bpe_32k.model"
 SAMPLES = 2
 SEED = 23
-CHUNK = 1 << 21  # bytes of text in one lattice; a longer document has one of its own
+LONG_RUN = 48  # bytes without a space, from which on further cuts are looked for
+CHUNK = 1 << 20  # bytes of text in one lattice; a longer document has one of its own
 
 
 class Vocabulary:
@@ -61,7 +64,37 @@ class Vocabulary:
         self.piece[list(ends)] = list(ends.values())
         weights = 1 / (ranks + 10)
         self.log_p = np.log(weights / weights.sum())
-        self.lengths = np.array([len(b) for b in self.bytes], np.int32)
+        self.lengths = np.array([len(b) for b in self.bytes], np.int64)
+        self.text = np.frombuffer(b"".join(self.bytes), np.uint8)
+        self.text_at = np.cumsum(self.lengths) - self.lengths
+
+    def matches(self, data: np.ndarray, left: np.ndarray):
+        """All pieces found in ``data``: for each length in turn, the places where they begin, the pieces and
+        their length. ``left`` has the bytes from each place to the end of its word."""
+        at, state, size = np.arange(len(data)), np.zeros(len(data), np.int32), 0
+        while len(at):
+            state = self.child[state, data[at + size]]
+            size += 1
+            alive = state > 0
+            at, state = at[alive], state[alive]
+            found = self.piece[state]
+            hit = found >= 0
+            yield at[hit], found[hit], size
+            more = left[at] > size
+            at, state = at[more], state[more]
+
+    def texts(self, pieces: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
+        """The text of each list of pieces, ``pieces[bounds[i]:bounds[i + 1]]``, without the space put first."""
+        lengths = self.lengths[pieces]
+        at = np.concatenate(([0], np.cumsum(lengths)))
+        taken = np.arange(at[-1]) + np.repeat(self.text_at[pieces] - at[:-1], lengths)
+        ends = at[bounds]
+        filled = ends[:-1][np.diff(ends) > 0]
+        kept = np.ones(len(taken), bool)
+        kept[filled] = False
+        offsets = ends - np.concatenate(([0], np.cumsum(np.diff(ends) > 0)))
+        data = self.text[taken[kept]]
+        return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
 @lru_cache(maxsize=2)
@@ -84,20 +117,11 @@ class Lattice:
         number[order] = np.arange(1, n + 1)  # node 0 is the end of any word
         number[n] = 0
         tails, pieces, sizes = [], [], []
-        at, state, size = order, np.zeros(n, np.int32), 0
         reached = np.zeros(n, bool)
-        while len(at):
-            state = vocabulary.child[state, data[at + size]]
-            size += 1
-            alive = state > 0
-            at, state = at[alive], state[alive]
-            found = vocabulary.piece[state]
-            hit = found >= 0
-            tails.append(at[hit])
-            pieces.append(found[hit])
-            sizes.append(np.full(hit.sum(), size))
-            more = left[at] > size
-            at, state = at[more], state[more]
+        for at, found, size in vocabulary.matches(data, left):
+            tails.append(at)
+            pieces.append(found)
+            sizes.append(np.full(len(at), size))
         # Characters that are no piece fall back to their bytes.
         width = np.select([data < 0x80, data < 0xC0, data < 0xE0, data < 0xF0], [1, 0, 2, 3], 4)
         for t, s in zip(tails, sizes, strict=True):
@@ -152,6 +176,25 @@ class Lattice:
         return found
 
 
+def _crossed_by_none(vocabulary: Vocabulary, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``starts`` of words in ``text``, with the further places in long runs that no piece crosses. All
+    segmentations have an end there, so both sides can be sampled on their own."""
+    ends = np.append(starts[1:], len(text))
+    long = ends - starts > LONG_RUN
+    if not long.any():
+        return starts
+    lengths = (ends - starts)[long]
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) + np.repeat(starts[long] - first, lengths)
+    data = text[place]
+    change = np.zeros(len(data) + 1, np.int64)
+    for at, _, size in vocabulary.matches(data, np.repeat(ends[long], lengths) - place):
+        np.add.at(change, at + 1, 1)
+        np.add.at(change, at + size, -1)
+    free = (np.cumsum(change[:-1]) == 0) & (data & 0xC0 != 0x80)  # between characters
+    return np.union1d(starts, place[free])
+
+
 def _uniform(keys: np.ndarray, place: np.ndarray | int, stream: int) -> np.ndarray:
     h = common.mixed(keys + np.uint64(stream * 0x9E3779B97F4A7C15 % 2**64))
     return (common.mixed(h ^ np.asarray(place, np.uint64)) >> np.uint64(11)).astype(float) * 2.0**-53 + 2.0**-54
@@ -219,7 +262,7 @@ def sample(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray, keys:
     cut = space.copy()
     cut[1:] &= ~space[:-1]
     cut[begin] = True
-    starts = np.flatnonzero(cut)
+    starts = _crossed_by_none(vocabulary, text, np.flatnonzero(cut))
     ends = np.append(starts[1:], len(text))
     row_of = np.flatnonzero(full)[np.searchsorted(begin, starts, side="right") - 1] if len(starts) else starts
     _, sample_of, word = np.unique(common.run_hashes(text, starts, ends), return_index=True, return_inverse=True)
@@ -320,15 +363,18 @@ def model_bytes(path: str | None = None) -> bytes:
         return f.read()
 
 
-def encode(docs: DataFrame, model: bytes, samples: int = SAMPLES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, model: bytes, samples: int = SAMPLES, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
     """``samples`` distinct segmentations of each text, or as many as it has.
 
     Returns ``(id, sample, pieces array<int>, log_probability, log_inclusion)``; the last is the
     log probability that the segmentation is among those drawn. NULL and empty texts have one
-    segmentation without pieces. Rows with the same id and text give the same rows.
+    segmentation without pieces. Rows with the same id and text give the same rows. With ``decoded``
+    each row also has the ``text`` that its pieces decode to.
     """
     common.prepare(docs.sparkSession)
-    names = ["id", "sample", "pieces", "log_probability", "log_inclusion"]
+    names = ["id", "sample", "pieces", "log_probability", "log_inclusion", *(["text"] if decoded else [])]
 
     def run(batches):
         vocabulary = _vocabulary(model)
@@ -347,11 +393,11 @@ def encode(docs: DataFrame, model: bytes, samples: int = SAMPLES, id_col: str =
                     lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(pieces, pa.int32()))
                     ids = batch.column(0).slice(first, last - first).take(pa.array(there))
                     values = [ids, pa.array(np.full(len(there), number + 1, np.int32)), lists, pa.array(log_p[there]), pa.array(inclusion[there])]
-                    yield pa.RecordBatch.from_arrays(values, names)
+                    yield pa.RecordBatch.from_arrays(values + ([vocabulary.texts(pieces, bounds)] if decoded else []), names)
 
     keyed = common.texts(docs, text_col, F.col(id_col).alias("id"), F.xxhash64(F.lit(SEED), id_col).alias("key"))
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, sample int, pieces array<int>, log_probability double, log_inclusion double"
-    return keyed.mapInArrow(run, schema)
+    return keyed.mapInArrow(run, schema + (", text string" if decoded else ""))
 
 
 def decode(encoded: DataFrame, model: bytes, pieces_col: str = "pieces", name: str = "text") -> DataFrame:
@@ -363,16 +409,17 @@ def decode(encoded: DataFrame, model: bytes, pieces_col: str = "pieces", name: s
     at = encoded.columns.index(pieces_col)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        of = _vocabulary(model).bytes
-        texts = [None if p is None else b"".join([of[i] for i in p])[1:].decode() for p in batch.column(at).to_pylist()]
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema.names)
+        lists = batch.column(at)
+        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        texts = _vocabulary(model).texts(lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(lengths))))
+        return pa.RecordBatch.from_arrays([*batch.columns, pc.if_else(lists.is_valid(), texts, None)], schema.names)
 
     return common.map_batches(encoded, work, schema)
 
 
 def encode_and_decode(docs: DataFrame, model: bytes, **options) -> DataFrame:
-    """The rows of ``encode`` with the decoded ``text`` of each segmentation."""
-    return decode(encode(docs, model, **options), model)
+    """The rows of ``encode`` with the decoded ``text`` of each segmentation, in one pass."""
+    return encode(docs, model, decoded=True, **options)
 
 
 def sampled_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
