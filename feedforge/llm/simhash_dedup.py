@@ -162,13 +162,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with the row of smallest doc_id of each near-duplicate group.
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that of the smallest id, ties by a hash of the text.
 
-    Rows that repeat that doc_id are copies of it; one of them stays. Groups without any
-    doc_id stay whole, since nothing tells their rows apart.
+    Rows count by id and text, so different texts that share an id, or have none, are kept unless
+    they are near duplicates. A row with an id is preferred to one without.
     """
-    found = near_duplicate_groups(docs, **options)
-    kept = found.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("doc_id")).distinct()
-    known = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return known.unionByName(docs.where(F.col("doc_id").isNull()))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    row = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.xxhash64(text).alias("h"), F.xxhash64(F.lit(1), text).alias("g"))
+    keyed = docs.withColumn("__row", row)
+    found = near_duplicate_groups(keyed, "__row", text_col, **options)
+    kept = found.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("__row")).distinct()
+    return keyed.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(docs.columns)

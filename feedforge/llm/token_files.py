@@ -12,12 +12,14 @@ Parts are rows of a Parquet dataset, written by Spark's own committed writes.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,59 +35,115 @@ COUNTS = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])  # num
 WIDTHS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60])
 ESCAPE = 15
 PART_SCHEMA = "range int, part int, doc_ids array<bigint>, sizes array<bigint>, ids bigint, numbering binary, offsets binary, words binary"
-_CACHED_WORDS = 600_000
+_CACHED_UNITS = 1_000_000
+
+_BLANK, _SPACE, _LETTER, _DIGIT, _SIGN, _GLUE = range(6)
+_ODD_SPACES = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+
+
+def _byte_kinds() -> np.ndarray:
+    kinds = np.full(256, _SIGN, np.uint8)
+    kinds[48:58], kinds[65:91], kinds[97:123] = _DIGIT, _LETTER, _LETTER
+    kinds[9:14], kinds[32] = _SPACE, _BLANK
+    kinds[128:] = kinds[39] = _GLUE  # bytes of other letters or signs; the apostrophe of endings such as 's
+    return kinds
+
+
+_KINDS = _byte_kinds()
+
+
+def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places where the tokenizer surely begins a new token, so that the text between them can be encoded
+    on its own.
+
+    It splits where letters, digits, signs and white space meet. One blank goes with what follows
+    it, and of several white-space characters the last stands apart. Beside glue nothing is cut.
+    """
+    kinds = _KINDS[data]
+    white = kinds <= _SPACE
+    before, here = kinds[:-1], kinds[1:]
+    cut = np.zeros(len(data) + 1, bool)
+    change = (before != here) & (before != _GLUE) & (here != _GLUE)
+    after = np.append(white[2:], True)  # whether white space, or the end, follows
+    ends = np.zeros(len(data) + 1, bool)
+    ends[offsets] = True
+    after |= ends[2:]
+    inside = np.where(white[1:], ~white[:-1] | ~after, np.where(white[:-1], before == _SPACE, change))
+    cut[1:-1] = inside
+    cut[offsets[:-1]] = True
+    return np.flatnonzero(cut[:-1])
 
 
 class TextEncoder:
-    """The tokenizer with a memory for words. Byte-level BPE never merges across a single space
-    between words, so each distinct word is encoded once."""
+    """The tokenizer with a memory for the short units that texts fall into (see :func:`unit_starts`).
+
+    Units are known by a 64-bit hash, so equal ones are encoded once. Texts with white space outside of
+    ASCII or with the tokenizer's own marks are encoded whole.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        size = self.tokenizer.get_vocab_size()
+        marks = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.odd = "|".join([_ODD_SPACES, *marks])
         # Byte-level pieces have one character per byte.
-        self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
-        self.known: dict[str, bytes | None] = {}
-        self.openings: dict[str, bytes] = {}  # first words, which no space precedes
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.first, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4")
+
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number of each text's ids."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum())), sizes
+
+    def _encoded_in_one(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for units that begin with a blank and hold no other white space: no token crosses
+        from one to the next, so they are encoded as one text and told apart by their length."""
+        ids, _ = self._encoded([b"".join(texts).decode()])
+        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(t) for t in texts])) + 1
+        return ids, np.diff(ends, prepend=0)
+
+    def _learn(self, hashes: np.ndarray, texts: list[bytes]) -> None:
+        plain = np.array([t[:1] == b" " and len(t) > 1 and not t[1:2].isspace() for t in texts], bool)
+        ids, sizes = self._encoded([t.decode() for t, p in zip(texts, plain.tolist(), strict=True) if not p])
+        if plain.any():
+            more = self._encoded_in_one([t for t, p in zip(texts, plain.tolist(), strict=True) if p])
+            ids, sizes = np.concatenate((ids, more[0])), np.concatenate((sizes, more[1]))
+            hashes = np.concatenate((hashes[~plain], hashes[plain]))
+        first = np.concatenate((self.first, len(self.ids) + np.cumsum(sizes) - sizes))
+        hashes, sizes = np.concatenate((self.hashes, hashes)), np.concatenate((self.sizes, sizes))
+        order = np.argsort(hashes)
+        self.hashes, self.first, self.sizes, self.ids = hashes[order], first[order], sizes[order], np.concatenate((self.ids, ids))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        parts = [t.split(" ") for t in texts]
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-            self.openings.clear()
-        fresh = set(chain.from_iterable(parts)).difference(self.known)  # looks up the new words, not all known ones
-        # Other white space beside a space may take it: texts with such words are encoded whole.
-        unsafe = {w for w in fresh if w != w.strip() or not w}
-        self.known.update(dict.fromkeys(unsafe))
-        missing = list(fresh - unsafe)
-        if missing:
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(missing)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.cumsum([len(w.encode()) + 1 for w in missing])
-            cuts = (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1).tolist()
-            raw = ids.tobytes()
-            self.known.update(zip(missing, (raw[4 * a : 4 * b] for a, b in zip([0, *cuts], cuts, strict=False)), strict=True))
-        return [self._joined(t, p) for t, p in zip(texts, parts, strict=True)]
-
-    def _joined(self, text: str, parts: list[str]) -> bytes:
-        first = parts[0]
-        words = list(map(self.known.__getitem__, parts))
-        if first and words[0] is None:
-            return self._whole(text)
-        if first not in self.openings:
-            self.openings[first] = self._whole(first) if first else b""
-        words[0] = self.openings[first]
-        try:
-            return b"".join(words)
-        except TypeError:  # a None: some word cannot be taken alone
-            return self._whole(text)
+        whole = np.flatnonzero(pc.match_substring_regex(texts, self.odd).to_numpy(zero_copy_only=False))
+        data, offsets = common.utf8(texts)
+        if not len(data):
+            return [b""] * len(texts)
+        starts = unit_starts(data, np.minimum(offsets, len(data)))
+        ends = np.append(starts[1:], len(data))
+        distinct, sample, unit = np.unique(common.run_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.hashes) > _CACHED_UNITS:
+            self._forget()
+        new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
+        if len(new):
+            raw = data.tobytes()
+            self._learn(distinct[new], [raw[a:b] for a, b in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist(), strict=True)])
+        known = np.searchsorted(self.hashes, distinct)[unit]
+        sizes = self.sizes[known]
+        at = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.ids[np.arange(at[-1]) + np.repeat(self.first[known] - at[:-1], sizes)]
+        bounds = at[np.searchsorted(starts, offsets)].tolist()
+        found = [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
+        for row in whole.tolist():
+            found[row] = self._encoded([texts[row].as_py()])[0].tobytes()
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -215,8 +273,8 @@ def write(docs: DataFrame, path: str, definition: str, id_col: str = "doc_id", t
         names = ["range", "part", "doc_ids", "sizes", "ids", "numbering", "offsets", "words"]
         types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
         for batch in batches:
-            ranges, ids, texts = (c.to_pylist() for c in batch.columns)
-            for here, doc, tokens in zip(ranges, ids, encoder.encode(texts), strict=True):
+            ranges, ids = (c.to_pylist() for c in batch.columns[:2])
+            for here, doc, tokens in zip(ranges, ids, encoder.encode(batch.column(2)), strict=True):
                 if held and (here != at or size >= PART_IDS):
                     yield part()
                     number, size, held = (number + 1 if here == at else 0), 0, []
