@@ -28,6 +28,7 @@ def chain_roots(nodes: DataFrame, id_col: str, ref_col: str) -> DataFrame:
     n = nodes.select(F.col(id_col).alias("id"), F.col(ref_col).alias("ref"))
     ids = n.select(F.col("id").alias("ref"))
     edges = n.join(ids, "ref", "left_semi").where(F.col("ref") != F.col("id")).select("id", F.col("ref").alias("p"))
+    edges = _cut(edges)  # read in every round
     self_loops = n.where(F.col("ref") == F.col("id")).select("id")
     # State: current pointer, depth walked, and whether the pointer is a chain end.
     state = n.select("id").join(edges, "id", "left").select(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.operators.components import components
+from feedforge.session import work_root
 
 
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, k: int = 3) -> DataFrame:
@@ -74,6 +75,7 @@ def similar_groups(sets: DataFrame, threshold: float = 0.8, bands: int = 20, row
     copies in one pass. Only sets of a bucket that are then in different groups are compared
     pairwise, so no link between groups is missed and a large group is never paired with itself.
     """
+    work_root(sets.sparkSession)
     keyed = sets.withColumn("set_key", F.xxhash64(F.array_join("shingles", "\u0001"))).checkpoint()
     reps = keyed.groupBy("set_key", "shingles").agg(F.min("id").alias("rep")).checkpoint()
     buckets = band_buckets(reps, bands, rows).checkpoint()
@@ -95,10 +97,11 @@ def similar_groups(sets: DataFrame, threshold: float = 0.8, bands: int = 20, row
 
 def similar_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs ``(id_a, id_b, similarity)`` with id_a < id_b and exact Jaccard >= threshold."""
-    # Persisted: the sets feed the signatures, the exact check and the expansion to ids.
-    keyed = sets.withColumn("set_key", F.xxhash64(F.array_join("shingles", "\u0001"))).persist()
+    # Stored: the sets feed the signatures, the exact check and the expansion to ids.
+    work_root(sets.sparkSession)
+    keyed = sets.withColumn("set_key", F.xxhash64(F.array_join("shingles", "\u0001"))).checkpoint()
     # One representative per identical shingle set.
-    reps = keyed.groupBy("set_key", "shingles").agg(F.min("id").alias("rep")).persist()
+    reps = keyed.groupBy("set_key", "shingles").agg(F.min("id").alias("rep")).checkpoint()
     buckets = band_buckets(reps, bands, rows)
     a, b = buckets.alias("a"), buckets.alias("b")
     cand = (

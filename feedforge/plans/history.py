@@ -27,7 +27,7 @@ def raw_history_frame(raw: DataFrame, key_cols: list[str]) -> DataFrame:
         surrogate_key(*key_cols).alias("uid"), *raw_cols, loaded_timestamp("_loaded_at").alias("t")
     ).where(F.col("t").isNotNull())
     # One row per key and load time; rows that tie are equal, the largest text is taken.
-    obs = latest_per_key(obs, ["uid", "t"], [F.col(c) for c in raw_cols])
+    obs = latest_per_key(obs, ["uid", "t"], raw_cols)
     versions = replay_versions(obs, ["uid"], "t", raw_cols)
     return versions.select(
         "uid",

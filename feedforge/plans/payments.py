@@ -168,8 +168,12 @@ def balance_continuity_check(spark: SparkSession, data_dir: str, tolerance: floa
 
 def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report windows whose later pages were never loaded."""
-    raw = _payments_raw(spark, data_dir).where(F.col("value").isNotNull())
-    pages = raw.select(parse_payload("value").alias("doc")).select(
+    return report_windows(_payments_raw(spark, data_dir))
+
+
+def report_windows(raw: DataFrame) -> DataFrame:
+    """The report windows in a raw payment table, each with its missing pages and whether it is complete."""
+    pages = raw.where(F.col("value").isNotNull()).select(parse_payload("value").alias("doc")).select(
         json_text("doc", "account_number").alias("account_number"),
         json_text("doc", "start_date").alias("start_text"),
         json_text("doc", "end_date").alias("end_text"),

@@ -7,7 +7,8 @@ views that :func:`feedforge.sources.publish.publish_model` creates, so a view an
 rebuilt table cannot drift apart.
 
 Placeholders: ``{docs}`` is a relation with the parsed payloads as ``doc`` (bars: and ``_ticker``),
-and ``{loaded_at}`` the SQL of the load stamp. Models built together share payloads that are
+``{loaded_at}`` the SQL of the load stamp, and ``{carried}`` further columns of that relation, which are
+usually none. Models built together share payloads that are
 parsed once and stored.
 """
 
@@ -40,11 +41,11 @@ SELECT DISTINCT
     Dividends AS dividends,
     `Stock Splits` AS stock_splits,
     _ticker,
-    {{loaded_at}} AS _loaded_at
+    {{loaded_at}} AS _loaded_at{{carried}}
 FROM (
-    SELECT uid, _ticker, inline(CAST(doc AS {BAR_RECORD_TYPE}))
+    SELECT uid, _ticker{{carried}}, inline(CAST(doc AS {BAR_RECORD_TYPE}))
     FROM (
-        SELECT md5(concat_ws('-', coalesce(to_json(doc), ''), coalesce(_ticker, ''))) AS uid, _ticker, doc
+        SELECT md5(concat_ws('-', coalesce(to_json(doc), ''), coalesce(_ticker, ''))) AS uid, _ticker, doc{{carried}}
         FROM {{docs}}
     )
 )
@@ -56,7 +57,7 @@ NEWS_PAYLOADS_SQL = """
 SELECT md5(coalesce(to_json(doc), '')) AS uid,
        to_json(variant_get(doc, '$.feed', 'variant')) AS feed,
        to_json(variant_get(doc, '$.entries', 'variant')) AS entries,
-       {loaded_at} AS _loaded_at
+       {loaded_at} AS _loaded_at{carried}
 FROM {docs}
 """
 
@@ -77,7 +78,7 @@ SELECT md5(coalesce(to_json(doc), '')) AS uid,
        to_json(variant_get(doc, '$.feed.updated_parsed', 'variant')) AS updated_parsed,
        variant_get(doc, '$.feed.subtitle', 'string') AS subtitle,
        to_json(variant_get(doc, '$.feed.subtitle_detail', 'variant')) AS subtitle_detail,
-       {loaded_at} AS _loaded_at
+       {loaded_at} AS _loaded_at{carried}
 FROM {docs}
 """
 
@@ -95,11 +96,11 @@ SELECT uid,
        to_json(variant_get(entry, '$.summary_detail', 'variant')) AS summary_detail,
        to_json(variant_get(entry, '$.source', 'variant')) AS source,
        to_json(variant_get(entry, '$.sub_articles', 'variant')) AS sub_articles,
-       {loaded_at} AS _loaded_at
+       {loaded_at} AS _loaded_at{carried}
 FROM (
-    SELECT uid, explode(CAST(variant_get(doc, '$.entries', 'variant') AS ARRAY<VARIANT>)) AS entry
+    SELECT uid{carried}, explode(CAST(variant_get(doc, '$.entries', 'variant') AS ARRAY<VARIANT>)) AS entry
     FROM (
-        SELECT md5(coalesce(to_json(doc), '')) AS uid, doc
+        SELECT md5(coalesce(to_json(doc), '')) AS uid, doc{carried}
         FROM {docs}
     )
 )
@@ -117,18 +118,18 @@ SELECT md5(coalesce(to_json(doc), '')) AS uid,
        CAST(variant_get(doc, '$.total_items', 'string') AS INT) AS total_items,
        CAST(variant_get(doc, '$.total_pages', 'string') AS INT) AS total_pages,
        to_json(variant_get(doc, '$.links', 'variant')) AS links,
-       {loaded_at} AS _loaded_at
+       {loaded_at} AS _loaded_at{carried}
 FROM {docs}
 """
 
 PAYMENT_DETAILS_SQL = """
 SELECT uid,
        to_json(variant_get(detail, '$.transaction_info', 'variant')) AS transaction_info,
-       {loaded_at} AS _loaded_at
+       {loaded_at} AS _loaded_at{carried}
 FROM (
-    SELECT uid, explode(CAST(variant_get(doc, '$.transaction_details', 'variant') AS ARRAY<VARIANT>)) AS detail
+    SELECT uid{carried}, explode(CAST(variant_get(doc, '$.transaction_details', 'variant') AS ARRAY<VARIANT>)) AS detail
     FROM (
-        SELECT md5(coalesce(to_json(doc), '')) AS uid, doc
+        SELECT md5(coalesce(to_json(doc), '')) AS uid, doc{carried}
         FROM {docs}
     )
 )
@@ -151,13 +152,13 @@ SELECT uid,
        to_json(variant_get(info, '$.available_balance', 'variant')) AS available_balance,
        variant_get(info, '$.invoice_id', 'string') AS invoice_id,
        variant_get(info, '$.protection_eligibility', 'string') AS protection_eligibility,
-       {loaded_at} AS _loaded_at
+       {loaded_at} AS _loaded_at{carried}
 FROM (
-    SELECT uid, variant_get(detail, '$.transaction_info', 'variant') AS info
+    SELECT uid{carried}, variant_get(detail, '$.transaction_info', 'variant') AS info
     FROM (
-        SELECT uid, explode(CAST(variant_get(doc, '$.transaction_details', 'variant') AS ARRAY<VARIANT>)) AS detail
+        SELECT uid{carried}, explode(CAST(variant_get(doc, '$.transaction_details', 'variant') AS ARRAY<VARIANT>)) AS detail
         FROM (
-            SELECT md5(coalesce(to_json(doc), '')) AS uid, doc
+            SELECT md5(coalesce(to_json(doc), '')) AS uid, doc{carried}
             FROM {docs}
         )
     )
@@ -186,22 +187,24 @@ MODEL_SOURCE = {
 }
 
 
-def _docs_sql(source: str, raw: str) -> str:
+def _docs_sql(source: str, raw: str, carried: str = "") -> str:
     ticker = ", _ticker" if source == "bar_raw" else ""
-    return f"SELECT parse_json(value) AS doc{ticker} FROM {raw} WHERE value IS NOT NULL"
+    return f"SELECT parse_json(value) AS doc{ticker}{carried} FROM {raw} WHERE value IS NOT NULL"
 
 
-def model_sql(model: str, raw: str, as_of=None) -> str:
-    """SQL text of a staged model over the raw table named ``raw``."""
-    return MODEL_SQL[model].format(docs=f"({_docs_sql(MODEL_SOURCE[model], raw)})", loaded_at=as_of_sql(as_of))
+def model_sql(model: str, raw: str, as_of=None, *carried: str) -> str:
+    """SQL text of a staged model over the raw table named ``raw``. Its columns ``carried`` come with each
+    row of the model."""
+    more = "".join(f", {c}" for c in carried)
+    return MODEL_SQL[model].format(docs=f"({_docs_sql(MODEL_SOURCE[model], raw, more)})", loaded_at=as_of_sql(as_of), carried=more)
 
 
-def stage(model: str, raw: DataFrame, as_of=None) -> DataFrame:
-    """Build a staged model from a raw DataFrame."""
+def stage(model: str, raw: DataFrame, as_of=None, *carried: str) -> DataFrame:
+    """Build a staged model from a raw DataFrame, with its columns ``carried`` if any."""
     spark = configure(raw.sparkSession)
     view = f"raw_{model}_{uuid.uuid4().hex}"
     raw.createOrReplaceTempView(view)
-    return spark.sql(model_sql(model, view, as_of))
+    return spark.sql(model_sql(model, view, as_of, *carried))
 
 
 def stage_all(raws: dict[str, DataFrame], as_of=None, models=None) -> dict[str, DataFrame]:
