@@ -225,7 +225,7 @@ def stage_all(raws: dict[str, DataFrame], as_of=None, models=None) -> dict[str,
         folder = run_folder(spark, "parsed_payloads")
         spark.sql(_docs_sql(source, view)).write.parquet(folder)
         spark.read.parquet(folder).createOrReplaceTempView(f"{view}_parsed")
-        staged |= {m: spark.sql(MODEL_SQL[m].format(docs=f"{view}_parsed", loaded_at=as_of_sql(as_of))) for m in wanted}
+        staged |= {m: spark.sql(MODEL_SQL[m].format(docs=f"{view}_parsed", loaded_at=as_of_sql(as_of), carried="")) for m in wanted}
     return staged
 
 
