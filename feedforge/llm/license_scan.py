@@ -26,7 +26,7 @@ from feedforge.llm import common
 
 UNKNOWN = "unknown"
 CONFIRMING = 0.8  # share of a template's n-grams that confirms a prediction
-VARIANTS = 24  # training paragraphs per sentence
+VARIANTS = 16  # training paragraphs per sentence
 
 # How each licence is usually stated.
 TEMPLATES = {
@@ -52,7 +52,59 @@ TEMPLATES = {
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC0": ["Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright under the CC0 1.0 Universal Public Domain Dedication."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."],
 }
+# Full names, as in titles.
+TITLES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0"],
+    "GPL-3.0": ["GNU General Public License v3.0", "GNU General Public License version 3"],
+    "GPL-2.0": ["GNU General Public License v2.0", "GNU General Public License version 2"],
+    "LGPL": ["GNU Lesser General Public License", "GNU Lesser General Public License v3.0", "GNU Lesser General Public License v2.1"],
+    "AGPL-3.0": ["GNU Affero General Public License", "GNU Affero General Public License v3.0"],
+    "BSD": ["BSD License", "BSD 3-Clause License", "BSD 2-Clause License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+    "ISC": ["ISC License"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License - v 2.0"],
+    "BSL-1.0": ["Boost Software License 1.0", "Boost Software License, Version 1.0"],
+    "Unlicense": ["The Unlicense"],
+    "Zlib": ["zlib License"],
+}
+# Short names, as in package metadata and file headers.
+SHORT_NAMES = {
+    "MIT": ["MIT"],
+    "Apache-2.0": ["Apache-2.0", "Apache 2.0"],
+    "GPL-3.0": ["GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later", "GPLv3", "GPL v3", "GNU GPL version 3"],
+    "GPL-2.0": ["GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPLv2", "GPL v2", "GNU GPL version 2"],
+    "LGPL": ["LGPL-3.0", "LGPL-2.1", "LGPL-2.1-or-later", "LGPLv3", "LGPL"],
+    "AGPL-3.0": ["AGPL-3.0", "AGPL-3.0-or-later", "AGPLv3"],
+    "BSD": ["BSD-3-Clause", "BSD-2-Clause"],
+    "MPL-2.0": ["MPL-2.0", "MPL 2.0"],
+    "CC-BY": ["CC-BY-4.0"],
+    "CC-BY-SA": ["CC-BY-SA-4.0"],
+    "CC-BY-NC": ["CC-BY-NC-4.0"],
+    "CC0": ["CC0-1.0"],
+    "ISC": ["ISC"],
+    "EPL-2.0": ["EPL-2.0"],
+    "BSL-1.0": ["BSL-1.0"],
+    "Unlicense": ["Unlicense"],
+    "Zlib": ["Zlib"],
+}
+# Notices that give only a licence's name.
+TITLE_NOTICES = ["{}", "Licensed under the {}.", "Released under the terms of the {}."]
+SHORT_NOTICES = ["SPDX-License-Identifier: {}", "License: {}", "Licensed under {}.", "Released under the {}."]
+
+
+def statements() -> dict[str, list[str]]:
+    """Per family all of its templates: paragraphs of the licence, and notices with its names."""
+    named = [(TITLES, TITLE_NOTICES), (SHORT_NAMES, SHORT_NOTICES)]
+    return {c: texts + [notice.format(n) for names, notices in named for n in names.get(c, []) for notice in notices] for c, texts in TEMPLATES.items()}
+
+
 # Sentences on licences and their namesakes that state none of the above.
 OTHER_SENTENCES = [
     "All rights reserved.",
@@ -69,6 +121,23 @@ OTHER_SENTENCES = [
     "The mozilla browser and the gnu tools are software for any person.",
     "Licensed under the same conditions as before.",
     "The license at the office is binary, with or without modification of the law.",
+    "The eclipse was seen by the general public in version after version of the story.",
+    "A boost for the software industry, said the public office.",
+    "The domain is open to the public and free of charge.",
+    "Permission to use the hall is granted for any purpose with a fee.",
+    "The identifier of the driving license is on the back.",
+    "License: see the agreement with the vendor.",
+    "Licensed under a public contract, version 1.0.",
+    # Names that are words of their own, such as the German "mit".
+    "MIT",
+    "mit der Zeit und mit dem Wind",
+    "Er kam mit ihr nach Hause.",
+    "We work at MIT and they met a friend of MIT.",
+    "ISC",
+    "zlib",
+    "The zlib library is used for compression.",
+    "BSD",
+    "LGPL",
 ]
 # Words too common to tell anything on their own.
 STOP_WORDS = (
@@ -106,7 +175,7 @@ class LicenseModel:
     """The trained weights: per known n-gram one for each class, intercepts, and the temperature."""
 
     def __init__(self, spark: SparkSession, templates: dict[str, list[str]] | None = None, others: list[str] | None = None):
-        self.templates = templates or TEMPLATES
+        self.templates = templates or statements()
         self.classes = [*self.templates, UNKNOWN]
         sentences = [(i, t) for i, c in enumerate(self.templates) for t in self.templates[c]]
         sentences += [(len(self.templates), t) for t in others or OTHER_SENTENCES]
