@@ -150,11 +150,22 @@ def balance_continuity_check(spark: SparkSession, data_dir: str, tolerance: floa
         "fee",
         "ending_balance",
     )
-    w = Window.partitionBy("account", "currency").orderBy("initiated_at", "transaction_id")
-    moved = rows.withColumn("moved", F.sum(F.coalesce("amount", F.lit(0)) + F.coalesce("fee", F.lit(0))).over(w))
+    # An account may have any number of transactions, so each day is summed up by itself; what came
+    # before it is carried over from one row per day.
+    rows = rows.withColumn("day", F.coalesce(F.to_date("initiated_at"), F.lit("0001-01-01").cast("date"))).withColumn("unit", F.coalesce("currency", F.lit("")))
+    within = Window.partitionBy("account", "unit", "day").orderBy("initiated_at", "transaction_id")
+    moved = rows.withColumn("moved", F.sum(F.coalesce("amount", F.lit(0)) + F.coalesce("fee", F.lit(0))).over(within))
     reported = F.when(F.col("ending_balance").isNotNull(), F.struct("ending_balance", "moved"))
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    last = moved.withColumn("last", F.last(reported, ignorenulls=True).over(before))
+    moved = moved.withColumn("last", F.last(reported, ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, -1)))
+    at = F.struct("initiated_at", "transaction_id")
+    days = moved.groupBy("account", "unit", "day").agg(F.max_by("moved", at).alias("total"), F.max_by(reported, F.when(F.col("ending_balance").isNotNull(), at)).alias("closing"))
+    earlier = Window.partitionBy("account", "unit").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("before", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
+    closing = F.when(F.col("closing").isNotNull(), F.struct("closing.ending_balance", (F.col("before") + F.col("closing.moved")).alias("moved")))
+    days = days.select("account", "unit", "day", "before", F.last(closing, ignorenulls=True).over(earlier).alias("carried"))
+    joined = moved.join(days, ["account", "unit", "day"])
+    same_day = F.when(F.col("last").isNotNull(), F.struct("last.ending_balance", (F.col("before") + F.col("last.moved")).alias("moved")))
+    last = joined.withColumn("last", F.coalesce(same_day, "carried")).withColumn("moved", F.col("before") + F.col("moved"))
     with_prev = last.where(F.col("last").isNotNull() & F.col("ending_balance").isNotNull()).withColumn("previous_balance", F.col("last.ending_balance"))
     expected = F.col("previous_balance") + F.col("moved") - F.col("last.moved")
     out = with_prev.withColumn("expected_balance", expected.cast("decimal(28,2)")).withColumn(
