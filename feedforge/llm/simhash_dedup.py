@@ -95,7 +95,8 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             )
         ).alias("k"),
     )
-    postings = postings.select("k.*", "fingerprint")
+    # Spark's size estimate leaves out how many postings a fingerprint has; by it, it would broadcast them all.
+    postings = postings.select("k.*", "fingerprint").hint("merge")
     a, b = postings.alias("a"), postings.alias("b")
     x, y = F.col("a.fingerprint"), F.col("b.fingerprint")
     same = sum((F.when(x.bitwiseXOR(y).bitwiseAND(F.lit(_mask((p,)))) == 0, 1 << p).otherwise(0) for p in range(8)), F.lit(0))
