@@ -8,6 +8,9 @@ positions at once. A pair's shared positional bytes are then tallied, pairs belo
 guaranteed minimum go, and the bit distance decides.
 
 Copies share one fingerprint and enter the index once, whatever their number.
+
+Both sides of every join grow with the documents, so all joins sort and merge in the tasks
+and none is broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -124,7 +127,7 @@ def components(edges: DataFrame) -> DataFrame:
     def turn(df: DataFrame, both_ways: bool) -> DataFrame:
         near = df.unionByName(df.select(F.col("b").alias("a"), F.col("a").alias("b"))) if both_ways else df
         lowest = near.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        moved = near.join(lowest, "a")
+        moved = near.join(lowest.hint("merge"), "a")
         if both_ways:
             return moved.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         pairs = moved.select(F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))).alias("p"))
@@ -149,12 +152,12 @@ def near_duplicate_groups(
     prints = fingerprints(docs, id_col, text_col, words).checkpoint()
     groups = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
     linked = components(links(groups, max_bits))
-    merged = groups.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+    merged = groups.join(linked.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     ).checkpoint()
     least = merged.groupBy("root").agg(F.min("least").alias("component_id"))
-    by_print = merged.join(least, "root").select("fingerprint", "component_id")
-    return prints.join(by_print, "fingerprint").select("id", "fingerprint", "component_id")
+    by_print = merged.join(least.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(by_print.hint("merge"), "fingerprint").select("id", "fingerprint", "component_id")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,4 +177,4 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     keyed = docs.withColumn("__row", row)
     found = near_duplicate_groups(keyed, "__row", text_col, **options)
     kept = found.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("__row")).distinct()
-    return keyed.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(docs.columns)
+    return keyed.join(kept.hint("merge"), "__row", "left_semi").dropDuplicates(["__row"]).select(docs.columns)
