@@ -76,6 +76,24 @@ def test_landing_write_keeps_microseconds(spark):
     assert landing.read_landing(spark, root).first().modified_at == at
 
 
+def test_new_landing_store_starts_no_process_per_payload(spark, tmp_path):
+    at, day = dt.datetime(2022, 1, 3, 10), dt.date(2022, 1, 3)
+    schema = "payload string, modified_at timestamp_ntz, feed string, entity string, ds date"
+    # Names made up for the test: those that folder names escape, and missing ones.
+    entities = [" a b ", "007", "a+b", "a%20b", "a=b:c/d", "x\ny", "\u00e9", None]
+    rows = {(f"first\n\"{e}\"", at, feed, e, day) for e in entities for feed in ("bars", "news")} | {("", None, "bars", "A", None)}
+    root = f"{tmp_path}/store"
+    landing.write_landing(spark.createDataFrame(list(rows), schema), root)
+    # Hadoop's local file system, which starts a process for each file, would leave checksum files.
+    assert not list(tmp_path.rglob("*.crc"))
+    assert {tuple(r) for r in landing.read_landing(spark, root).collect()} == rows
+    assert {tuple(r) for r in landing.read_landing(spark, f"{root}/feed=news").collect()} == {r for r in rows if r[2] == "news"}
+
+    again = ("again", at, "news", "a=b:c/d", day)
+    landing.write_landing(spark.createDataFrame([again], schema), root)
+    assert {tuple(r) for r in landing.read_landing(spark, root).collect()} == {r for r in rows if r[2:] != again[2:]} | {again}
+
+
 def test_only_one_complete_json_value_is_valid(spark):
     cases = {
         "[1]": None, ' [{"a": 1}] \n': None, '{"a":1} {"b":2}': "invalid_json", "[1] ]": "invalid_json", "[1] [2]": "invalid_json",
